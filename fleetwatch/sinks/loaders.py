@@ -172,7 +172,10 @@ def plan_log_load(
     condition: str = schema.DEFAULT_CONDITION,
 ) -> dict[str, DataFrame]:
     """The three outputs of a log load, computed against the stored tables."""
-    outcomes = _line_outcomes(log_lines, stored_readings)
+    from fleetwatch.workspace import materialize
+
+    # Stored once: the three outputs below all derive from these outcomes.
+    outcomes = materialize(_line_outcomes(log_lines, stored_readings), "line_outcomes")
     written = outcomes.where(F.col("reason").isNull()).select(*schema.PARSED_LOG_SCHEMA.fieldNames())
     labelled = with_rul(written).select(*schema.STORED_READINGS_SCHEMA.fieldNames())
     quarantine = outcomes.where(F.col("reason").isNotNull() & (F.col("reason") != F.lit("blank"))).select(

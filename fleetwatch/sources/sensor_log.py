@@ -16,10 +16,16 @@ from fleetwatch import schema
 
 MAX_FIELDS = len(schema.LOG_FIELDS)  # 26
 MIN_FIELDS = 2
-# Tokens: runs of anything but space, tab, LF, CR, VT and FF.
+# Separators: space, tab, LF, CR, VT and FF. A token is a run of anything else.
+WHITE = r"[ \t\n\r\x0B\f]"
 TOKEN_PATTERN = r"[^ \t\n\r\x0B\f]+"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A measured value: a decimal number in plain or exponent form, or a missing-value token.
+# Quantifiers are possessive: a token never needs to give characters back, and
+# no backtracking keeps matching linear in the line length.
+VALUE_PATTERN = r"(?:[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NA|NaN|nan)"
+INTEGER_PATTERN = r"[+-]?+[0-9]++"
+# A whole acceptable line: two integers, then measured values.
+LINE_PATTERN = rf"^{WHITE}*+{INTEGER_PATTERN}{WHITE}++{INTEGER_PATTERN}(?:{WHITE}++{VALUE_PATTERN})*+{WHITE}*+$"
 # Tokens that stand for a missing value.
 MISSING_TOKENS = ("NA", "NaN", "nan")
 
@@ -30,35 +36,38 @@ def tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
 
 
-def _measure_ok(tok: Column) -> Column:
-    return tok.isNull() | tok.isin(*MISSING_TOKENS) | tok.rlike(DECIMAL_PATTERN)
-
-
 def _measure_value(tok: Column) -> Column:
     return F.when(tok.isin(*MISSING_TOKENS), F.lit(None).cast("double")).otherwise(tok.try_cast("double"))
 
 
-def tokenize(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``_tokens``, ``_n_tokens`` and ``reject_reason`` (NULL when the line parses).
+def reject_reason(line: Column) -> Column:
+    """Why a line cannot be parsed, or NULL (also for a blank line).
 
-    Blank lines have ``_n_tokens`` 0 and no reason.
+    Validation matches the whole line against one pattern instead of testing
+    26 tokens one by one, so a filter on the reason stays a few regular
+    expression evaluations per line.
     """
-    toks = tokens(F.col(line_col))
-    tok = [F.get(F.col("_tokens"), i) for i in range(MAX_FIELDS)]
-    unit_ok = tok[0].rlike(INTEGER_PATTERN) & tok[0].try_cast("long").isNotNull()
-    cycle_ok = tok[1].rlike(INTEGER_PATTERN) & tok[1].try_cast("int").isNotNull()
-    measures_ok = F.lit(True)
-    for t in tok[2:]:
-        measures_ok = measures_ok & _measure_ok(t)
-    n = F.col("_n_tokens")
-    reason = (
+    n = F.regexp_count(line, F.lit(TOKEN_PATTERN))
+    unit_tok = F.regexp_extract(line, rf"^{WHITE}*({TOKEN_PATTERN})", 1)
+    cycle_tok = F.regexp_extract(line, rf"^{WHITE}*{TOKEN_PATTERN}{WHITE}+({TOKEN_PATTERN})", 1)
+    in_range = unit_tok.try_cast("long").isNotNull() & cycle_tok.try_cast("int").isNotNull()
+    return (
         F.when(n == 0, F.lit(None).cast("string"))
         .when(n > MAX_FIELDS, F.lit("too_many_fields"))
         .when(n < MIN_FIELDS, F.lit("too_few_fields"))
-        .when(~(unit_ok & cycle_ok & measures_ok), F.lit("bad_value"))
+        .when(~(line.rlike(LINE_PATTERN) & in_range), F.lit("bad_value"))
     )
-    return lines.withColumn("_tokens", toks).withColumn("_n_tokens", F.size("_tokens")).withColumn(
-        "reject_reason", reason
+
+
+def tokenize(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Adds ``_tokens``, ``_n_tokens`` and ``reject_reason`` (NULL when the line parses).
+
+    Blank lines have ``_n_tokens`` 0 and no reason.
+    """
+    return (
+        lines.withColumn("_tokens", tokens(F.col(line_col)))
+        .withColumn("_n_tokens", F.size("_tokens"))
+        .withColumn("reject_reason", reject_reason(F.col(line_col)))
     )
 
 

@@ -22,9 +22,20 @@ from fleetwatch.sinks import folders
 from fleetwatch.sources.sensor_log import parsed_fields, tokenize
 
 
-def stream_source(spark: SparkSession, path: str, struct: T.StructType, max_files: int = 1) -> DataFrame:
-    """A file stream of Parquet files under ``path`` with a fixed schema."""
-    return spark.readStream.schema(struct).option("maxFilesPerTrigger", max_files).parquet(path)
+def stream_source(
+    spark: SparkSession, folder: str, struct: T.StructType, file_glob: str = "*", max_files: int = 1
+) -> DataFrame:
+    """A file stream of the Parquet files in ``folder`` whose names match ``file_glob``.
+
+    The schema is fixed, never inferred; each micro-batch takes at most
+    ``max_files`` new files, in the order they land.
+    """
+    return (
+        spark.readStream.schema(struct)
+        .option("maxFilesPerTrigger", max_files)
+        .option("pathGlobFilter", file_glob)
+        .parquet(folder)
+    )
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:

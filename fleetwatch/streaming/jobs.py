@@ -15,14 +15,13 @@ from fleetwatch import schema
 from fleetwatch.operators.sequences import causal_z_alerts
 from fleetwatch.plans.context import fleet
 from fleetwatch.sinks import folders
-from fleetwatch.sources.tables import table_path
 from fleetwatch.streaming import feeds
 from fleetwatch.workspace import fresh_path
 
 
 def _stream_upsert(spark: SparkSession, tables_dir: str) -> str:
     root = fresh_path(spark, "stream_upsert")
-    source = feeds.stream_source(spark, table_path(tables_dir, "readings"), schema.READINGS_SCHEMA)
+    source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
     feeds.run_available(source, feeds.upsert_readings_batch(f"{root}/target"), f"{root}/_checkpoint")
     return f"{root}/target"
 
@@ -37,7 +36,7 @@ def stream_ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
     root = fresh_path(spark, "stream_ingest")
     stored_keys = f.raw_readings.where(F.col("cycle").isNotNull()).select("unit_id", "cycle").distinct()
-    source = feeds.stream_source(spark, table_path(tables_dir, "log_lines"), schema.LOG_LINES_SCHEMA)
+    source = feeds.stream_source(spark, tables_dir, schema.LOG_LINES_SCHEMA, "log_lines.parquet")
     handler = feeds.ingest_log_lines_batch(stored_keys, f"{root}/readings", f"{root}/quarantine")
     feeds.run_available(source, handler, f"{root}/_checkpoint")
     return folders.read_folder(spark, f"{root}/readings", schema.PARSED_LOG_SCHEMA)
@@ -46,7 +45,7 @@ def stream_ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly per-sensor statistics of on-time rows; late rows are counted apart."""
     root = fresh_path(spark, "stream_hourly")
-    source = feeds.stream_source(spark, table_path(tables_dir, "readings"), schema.READINGS_SCHEMA)
+    source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
     feeds.run_available(source, feeds.hourly_stats_batch(f"{root}/partials", f"{root}/late"), f"{root}/_checkpoint")
     return feeds.hourly_stats(spark, f"{root}/partials")
 
@@ -54,7 +53,7 @@ def stream_hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_unit_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's latest cycle, timestamps and raw row count from a stateful stream."""
     root = fresh_path(spark, "stream_last_seen")
-    source = feeds.stream_source(spark, table_path(tables_dir, "readings"), schema.READINGS_SCHEMA)
+    source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
     feeds.run_available(
         feeds.last_seen_state(source), feeds.last_seen_batch(f"{root}/updates"), f"{root}/_checkpoint", "update"
     )
