@@ -76,14 +76,17 @@ def blocked_sequence(
     block boundary. Callers keep only rows with ``_halo`` false.
     """
     numbered = number_rows(df, [*group_cols, order_col], "_seq")
-    block = F.floor((F.col("_seq") - F.lit(1)) / F.lit(block_rows)).cast("long")
+    pos = F.col("_seq") - F.lit(1)
+    block = F.floor(pos / F.lit(block_rows)).cast("long")
     own = numbered.withColumn("_block", block).withColumn("_halo", F.lit(False))
     if halo <= 0:
         return own
-    offset = (F.col("_seq") - F.lit(1)) % F.lit(block_rows)
+    # A row is in the overlap of every later block that starts at most
+    # ``halo`` rows after it: blocks block+1 .. floor((pos + halo) / block_rows).
+    last = F.floor((pos + F.lit(halo)) / F.lit(block_rows)).cast("long")
     carried = (
-        numbered.where(offset >= F.lit(block_rows - halo))
-        .withColumn("_block", block + F.lit(1))
+        numbered.where(last > block)
+        .withColumn("_block", F.explode(F.sequence(block + F.lit(1), last)))
         .withColumn("_halo", F.lit(True))
     )
     return own.unionByName(carried)

@@ -37,7 +37,7 @@ def test_parse_short_and_bad_lines(spark):
         "NA 5 1.0",
         "8",
         "8 6 1e3 -2.5E-2 .5 +7.",
-        "8 7 1.0",  # made up: a no-break space belongs to the token
+        "8\u00a0 7 1.0",  # made up: a no-break space belongs to the token
     ]
     parsed = {r.cycle: r for r in parse_sensor_log(log_lines_df(spark, lines)).collect()}
     assert sorted(parsed) == [1, 2, 6]
