@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwatch import schema
 from fleetwatch.operators import detect, profile
 from fleetwatch.operators.clean import remaining_useful_life as rul_of
-from fleetwatch.operators.clean import upsert_corrected_readings as merge_feed
 from fleetwatch.plans.context import fleet
 from fleetwatch.workspace import fresh_path
 
@@ -15,12 +14,10 @@ from fleetwatch.workspace import fresh_path
 def upsert_corrected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged current readings table: latest delivery per (unit, cycle).
 
-    Writes the table to a fresh location of its own and returns it as read
-    back; detection and reports read this table.
+    The table is written once per session below the shared folder and read
+    back; detection and reports start from the same stored table.
     """
-    path = fresh_path(spark, "current_readings")
-    merge_feed(fleet(spark, tables_dir).raw_readings).write.parquet(path)
-    return spark.read.parquet(path)
+    return fleet(spark, tables_dir).clean
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

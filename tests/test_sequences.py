@@ -100,7 +100,7 @@ def test_causal_z(clean, frame):
 
 
 def test_smoothed(clean, frame):
-    got = {(r.unit_id, r.cycle, r.sensor_name): r.smoothed for r in sequences.smoothed_health_index(clean, ["sensor_3"], block_rows=500).collect()}
+    got = {(r.unit_id, r.cycle, r.sensor_name): r.smoothed for r in sequences.smoothed_health_index(clean, ["sensor_2", "sensor_3"], block_rows=500).collect()}
     for u, g in frame.groupby("unit_id"):
         s = None
         for c, v in zip(g.sort_values("cycle").cycle, g.sort_values("cycle").sensor_3):
