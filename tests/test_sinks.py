@@ -107,3 +107,31 @@ def test_hidden_staging_is_invisible(spark, scratch):
     done = loaders.restart_detection_run(alerts, target, f"{scratch}/state", "run")
     assert done.count() == 1
     assert loaders.restart_detection_run(alerts.withColumn("severity", F.lit("HIGH")), target, f"{scratch}/state", "run").first().severity == "LOW"
+
+
+def test_create_tables(spark, scratch):
+    from fleetwatch.sinks.catalog import create_tables
+
+    cols = create_tables(spark, "fleet_test_db", f"{scratch}/db").collect()
+    by_table = {}
+    for r in cols:
+        by_table.setdefault(r.table_name, []).append(r.column_name)
+    assert by_table["engines"] == ["unit_id", "dataset", "fault_mode", "condition"]
+    assert by_table["sensor_readings"][-1] == "rul" and len(by_table["sensor_readings"]) == 27
+    assert len(create_tables(spark, "fleet_test_db", f"{scratch}/db").collect()) == len(cols)
+
+
+def test_read_text_log_files(spark, scratch):
+    from fleetwatch.sources.sensor_log import read_sensor_log
+    from tests.helpers import golden_log_lines
+
+    lines = golden_log_lines()
+    with open(f"{scratch}/a.txt", "w") as fh:
+        fh.write("\n".join(lines[:40]) + "\n")
+    with open(f"{scratch}/b.txt", "w") as fh:
+        fh.write("\r\n".join(lines[40:]) + "\r\n\n")
+    ll = read_sensor_log(spark, f"{scratch}/*.txt")
+    rows = ll.collect()
+    assert sorted(r.line_id for r in rows) == list(range(1, len(rows) + 1))
+    assert max(r.line_no for r in rows if r.source_file.endswith("a.txt")) == 40
+    assert parse_sensor_log(ll).count() == 73
