@@ -152,11 +152,12 @@ def detect_alerts(
     threshold: float = schema.THRESHOLD,
     medium: float = schema.MEDIUM_CUTOFF,
     high: float = schema.HIGH_CUTOFF,
+    moments: DataFrame | None = None,
 ) -> DataFrame:
-    """Alert rows for the clean readings, given the kept sensors."""
+    """Alert rows for the clean readings, given the kept sensors (and optionally their unit moments)."""
     if not sensors:
         return _empty(clean, ALERTS_DDL)
-    graded = grade_severity(unpivot_anomalies(score(clean, sensors), sensors, threshold), medium, high)
+    graded = grade_severity(unpivot_anomalies(score(clean, sensors, moments), sensors, threshold), medium, high)
     return assign_alert_ids(graded)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch import schema
 from fleetwatch.operators.clean import upsert_corrected_readings, with_rul
-from fleetwatch.operators.detect import detect_alerts, score
+from fleetwatch.operators.detect import detect_alerts, score, unit_moments
 from fleetwatch.operators.profile import kept_sensors
 from fleetwatch.sources.tables import read_table
 from fleetwatch.workspace import materialize
@@ -30,6 +30,7 @@ class FleetData:
         self._clean: DataFrame | None = None
         self._kept: list[str] | None = None
         self._alerts: DataFrame | None = None
+        self._moments: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -65,14 +66,30 @@ class FleetData:
             self._kept = kept_sensors(self.clean, min_stddev)
         return self._kept
 
+    @property
+    def moments(self) -> DataFrame:
+        """Per-unit mean and stddev of the kept sensors, stored once.
+
+        Stored, the table's true (small) size is known to the planner, which
+        then broadcasts it to the readings instead of shuffling them; when it
+        is large the join falls back to a sort-merge join.
+        """
+        if self._moments is None:
+            self._moments = materialize(unit_moments(self.clean, self.kept()), "unit_moments")
+        return self._moments
+
     def scored(self) -> DataFrame:
-        return score(self.clean, self.kept())
+        kept = self.kept()
+        return score(self.clean, kept, self.moments if kept else None)
 
     @property
     def alerts(self) -> DataFrame:
         """Detected alerts with ids, stored once."""
         if self._alerts is None:
-            self._alerts = materialize(detect_alerts(self.clean, self.kept()), "alerts")
+            kept = self.kept()
+            self._alerts = materialize(
+                detect_alerts(self.clean, kept, moments=self.moments if kept else None), "alerts"
+            )
         return self._alerts
 
 
