@@ -8,6 +8,8 @@ without loss or repeats.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,24 @@ from fleetwatch.operators.sequences import causal_z_alerts
 from fleetwatch.plans.context import fleet
 from fleetwatch.sinks import folders
 from fleetwatch.streaming import feeds
-from fleetwatch.workspace import fresh_path
+from fleetwatch.workspace import fresh_path, materialize, run_dir
+
+_SCORED: dict[tuple, DataFrame] = {}
+
+
+def _stream_root(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The session's folder for one streaming job over ``tables_dir``.
+
+    The same folder (target and checkpoint) is used by every call in the
+    session, so a second call resumes the stream: it processes only files
+    that landed since, and the derived jobs share one target.
+    """
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{run_dir(spark)}/{job}-{tag}"
 
 
 def _stream_upsert(spark: SparkSession, tables_dir: str) -> str:
-    root = fresh_path(spark, "stream_upsert")
+    root = _stream_root(spark, tables_dir, "stream_upsert")
     source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
     feeds.run_available(source, feeds.upsert_readings_batch(f"{root}/target"), f"{root}/_checkpoint")
     return f"{root}/target"
@@ -61,9 +76,17 @@ def stream_unit_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_causal_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts scored only against each unit's earlier cycles, over the streamed current table."""
-    current = feeds.current_readings(spark, _stream_upsert(spark, tables_dir))
-    return causal_z_alerts(current)
+    """Alerts scored only against each unit's earlier cycles, over the streamed current table.
+
+    The alerts are stored per state of the streamed target: when no new
+    delivery landed since the last scoring, the stored alerts are reused.
+    """
+    target = _stream_upsert(spark, tables_dir)
+    batches = tuple(sorted(p.rstrip("/").rsplit("/", 1)[-1] for p in feeds.current_readings(spark, target).inputFiles()))
+    key = (spark.sparkContext.applicationId, target, batches)
+    if key not in _SCORED:
+        _SCORED[key] = materialize(causal_z_alerts(feeds.current_readings(spark, target)), "stream_causal_alerts")
+    return _SCORED[key]
 
 
 def stream_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
