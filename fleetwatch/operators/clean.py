@@ -13,8 +13,9 @@ def upsert_corrected_readings(raw: DataFrame) -> DataFrame:
     """One current row per (unit_id, cycle): the latest delivery wins.
 
     Rows without a cycle are left out. Exact repeats collapse; among differing
-    rows tied on the greatest ``ingested_at`` the struct order picks one
-    deterministically. NaN and infinities become NULL in the kept row.
+    rows tied on the greatest ``ingested_at`` the one with the greatest values
+    in column order is kept (NULL lowest), a deterministic choice. NaN and
+    infinities become NULL in the kept row.
 
     A ``max`` over a struct led by ``ingested_at`` is a partial aggregate, so
     repeats are merged before the shuffle on the (high-cardinality) key, and
