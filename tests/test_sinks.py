@@ -135,3 +135,19 @@ def test_read_text_log_files(spark, scratch):
     assert sorted(r.line_id for r in rows) == list(range(1, len(rows) + 1))
     assert max(r.line_no for r in rows if r.source_file.endswith("a.txt")) == 40
     assert parse_sensor_log(ll).count() == 73
+
+
+def test_jdbc_round_trip(spark):
+    from fleetwatch.operators.clean import upsert_corrected_readings, with_rul
+    from fleetwatch.sources.jdbc import append_jdbc_table, read_jdbc_table
+    from tests.helpers import golden_rows
+
+    # An in-memory embedded database: it lives inside this process only.
+    url = "jdbc:derby:memory:fleetwatch_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    stored = with_rul(upsert_corrected_readings(readings_df(spark, golden_rows()))).drop("recorded_at", "ingested_at")
+    append_jdbc_table(stored, url, "sensor_readings", properties=props)
+    back = read_jdbc_table(spark, url, "sensor_readings", num_partitions=3, properties=props)
+    assert back.rdd.getNumPartitions() == 3
+    cols = stored.columns
+    assert sorted(map(tuple, back.select(*cols).collect())) == sorted(map(tuple, stored.collect()))
