@@ -373,3 +373,178 @@ WHERE c.unit_id = 1 ORDER BY c.cycle"""
 )
 
 UPSERT_CORRECTED_READINGS_SQL = with_clean("SELECT * FROM clean")
+
+
+# Landed log lines split into tokens and judged; ``parsed`` holds the accepted lines.
+LOG_CTES = """
+lines AS (
+  SELECT line_id, source_file, line_no, received_at,
+         regexp_extract_all(line, '[^ \\t\\n\\r\\x0B\\f]+') AS tok
+  FROM log_lines
+),
+judged AS (
+  SELECT *, len(tok) AS n_tokens,
+         CASE WHEN len(tok) = 0 THEN NULL
+              WHEN len(tok) > 26 THEN 'too_many_fields'
+              WHEN len(tok) < 2 THEN 'too_few_fields'
+              WHEN NOT (regexp_full_match(tok[1], '[+-]?[0-9]+') AND TRY_CAST(tok[1] AS BIGINT) IS NOT NULL
+                        AND regexp_full_match(tok[2], '[+-]?[0-9]+') AND TRY_CAST(tok[2] AS INTEGER) IS NOT NULL
+                        AND len(list_filter(tok[3:], lambda t: NOT regexp_full_match(t,
+                              '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NA|NaN|nan'))) = 0)
+              THEN 'bad_value' END AS reason
+  FROM lines
+),
+parsed AS (
+  SELECT line_id, source_file, line_no, received_at,
+         TRY_CAST(tok[1] AS BIGINT) AS unit_id, TRY_CAST(tok[2] AS INTEGER) AS cycle,
+           CASE WHEN tok[3] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[3] AS DOUBLE) END AS setting_1,
+           CASE WHEN tok[4] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[4] AS DOUBLE) END AS setting_2,
+           CASE WHEN tok[5] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[5] AS DOUBLE) END AS setting_3,
+           CASE WHEN tok[6] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[6] AS DOUBLE) END AS sensor_1,
+           CASE WHEN tok[7] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[7] AS DOUBLE) END AS sensor_2,
+           CASE WHEN tok[8] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[8] AS DOUBLE) END AS sensor_3,
+           CASE WHEN tok[9] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[9] AS DOUBLE) END AS sensor_4,
+           CASE WHEN tok[10] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[10] AS DOUBLE) END AS sensor_5,
+           CASE WHEN tok[11] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[11] AS DOUBLE) END AS sensor_6,
+           CASE WHEN tok[12] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[12] AS DOUBLE) END AS sensor_7,
+           CASE WHEN tok[13] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[13] AS DOUBLE) END AS sensor_8,
+           CASE WHEN tok[14] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[14] AS DOUBLE) END AS sensor_9,
+           CASE WHEN tok[15] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[15] AS DOUBLE) END AS sensor_10,
+           CASE WHEN tok[16] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[16] AS DOUBLE) END AS sensor_11,
+           CASE WHEN tok[17] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[17] AS DOUBLE) END AS sensor_12,
+           CASE WHEN tok[18] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[18] AS DOUBLE) END AS sensor_13,
+           CASE WHEN tok[19] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[19] AS DOUBLE) END AS sensor_14,
+           CASE WHEN tok[20] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[20] AS DOUBLE) END AS sensor_15,
+           CASE WHEN tok[21] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[21] AS DOUBLE) END AS sensor_16,
+           CASE WHEN tok[22] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[22] AS DOUBLE) END AS sensor_17,
+           CASE WHEN tok[23] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[23] AS DOUBLE) END AS sensor_18,
+           CASE WHEN tok[24] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[24] AS DOUBLE) END AS sensor_19,
+           CASE WHEN tok[25] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[25] AS DOUBLE) END AS sensor_20,
+           CASE WHEN tok[26] IN ('NA', 'NaN', 'nan') THEN NULL ELSE TRY_CAST(tok[26] AS DOUBLE) END AS sensor_21
+  FROM judged WHERE n_tokens > 0 AND reason IS NULL
+),
+stored_keys AS (SELECT DISTINCT unit_id, cycle FROM readings WHERE cycle IS NOT NULL),
+fresh AS (
+  SELECT p.*, row_number() OVER (PARTITION BY unit_id, cycle ORDER BY received_at DESC, line_id DESC) AS latest_rank,
+         row_number() OVER (PARTITION BY unit_id, cycle ORDER BY received_at, line_id) AS first_rank
+  FROM parsed p WHERE NOT EXISTS (SELECT 1 FROM stored_keys s WHERE s.unit_id = p.unit_id AND s.cycle = p.cycle)
+)"""
+
+
+def with_log(body: str) -> str:
+    return "WITH " + LOG_CTES + "\n" + body
+
+
+PARSE_SENSOR_LOG_SQL = with_log("SELECT line_id, unit_id, cycle, setting_1, setting_2, setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21 FROM parsed")
+
+PREPROCESS_LOG_SUMMARY_SQL = with_log(
+    """SELECT (SELECT count(*) FROM parsed) AS row_count,
+       (SELECT count(DISTINCT unit_id) FROM parsed) AS unit_count,
+       (SELECT count(*) FROM judged WHERE reason IS NOT NULL) AS rejected_count,
+       (SELECT count(*) FROM judged WHERE n_tokens = 0) AS blank_count"""
+)
+
+LOAD_SENSOR_LOG_SQL = with_log(
+    """SELECT unit_id, cycle, setting_1, setting_2, setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21,
+       CAST(max(cycle) OVER (PARTITION BY unit_id) - cycle AS INT) AS rul
+FROM fresh WHERE latest_rank = 1"""
+)
+
+RESTART_LOG_LOAD_SQL = LOAD_SENSOR_LOG_SQL
+
+QUARANTINE_BAD_LINES_SQL = with_log(
+    """SELECT line_id, source_file, line_no, reason FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT line_id, source_file, line_no, 'existing_key' FROM parsed p
+WHERE EXISTS (SELECT 1 FROM stored_keys s WHERE s.unit_id = p.unit_id AND s.cycle = p.cycle)
+UNION ALL
+SELECT line_id, source_file, line_no, 'superseded' FROM fresh WHERE latest_rank > 1"""
+)
+
+APPEND_READINGS_SQL = with_log(
+    """, conflicts AS (
+  SELECT unit_id, cycle FROM parsed GROUP BY unit_id, cycle HAVING count(*) > 1
+  UNION
+  SELECT p.unit_id, p.cycle FROM parsed p JOIN stored_keys s USING (unit_id, cycle)
+)
+SELECT unit_id, cycle, 'conflict' AS status FROM conflicts
+UNION ALL
+SELECT unit_id, cycle, 'written' FROM parsed WHERE NOT EXISTS (SELECT 1 FROM conflicts)"""
+)
+
+STREAM_INGEST_LOG_LINES_SQL = with_log("SELECT unit_id, cycle, setting_1, setting_2, setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21 FROM fresh WHERE first_rank = 1")
+
+ENGINE_DIMENSION_SQL = """
+SELECT DISTINCT unit_id, 'FD001' AS dataset, 'HPC Degradation' AS fault_mode, 'Sea level' AS condition FROM readings"""
+
+INSERT_NEW_ENGINES_SQL = """
+SELECT DISTINCT unit_id, 'FD001' AS dataset, 'HPC Degradation' AS fault_mode, 'Sea level' AS condition FROM readings
+WHERE unit_id NOT IN (SELECT unit_id FROM engines)"""
+
+WRITE_ALERTS_IF_EMPTY_SQL = with_detection(
+    "SELECT count(*) AS rows_written, count(*) AS target_rows FROM alerts"
+)
+
+RESTART_DETECTION_RUN_SQL = ASSIGN_ALERT_IDS_SQL
+
+APPROX_HEAVY_UNITS_SQL = """
+SELECT unit_id, count(*) AS approx_rows FROM readings GROUP BY unit_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM readings)"""
+
+READINGS_QUALITY_REPORT_SQL = """
+SELECT (SELECT count(*) FROM readings) AS total_rows,
+       (SELECT count(*) FROM readings WHERE cycle IS NULL) AS null_cycle_rows,
+       (SELECT count(*) FROM readings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM readings)) AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT 1 FROM readings WHERE cycle IS NOT NULL GROUP BY unit_id, cycle HAVING count(*) > 1)) AS repeated_keys,
+       (SELECT count(*) FROM (SELECT 1 FROM (SELECT DISTINCT unit_id, cycle, setting_1, setting_2, setting_3, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21 FROM readings WHERE cycle IS NOT NULL)
+                              GROUP BY unit_id, cycle HAVING count(*) > 1)) AS conflicting_keys,
+       (SELECT count(DISTINCT unit_id) FROM readings WHERE unit_id NOT IN (SELECT unit_id FROM engines)) AS orphan_units,
+       (SELECT count(*) FILTER (WHERE setting_1 IS NULL) + count(*) FILTER (WHERE setting_2 IS NULL) + count(*) FILTER (WHERE setting_3 IS NULL) + count(*) FILTER (WHERE sensor_1 IS NULL) + count(*) FILTER (WHERE sensor_2 IS NULL) + count(*) FILTER (WHERE sensor_3 IS NULL) + count(*) FILTER (WHERE sensor_4 IS NULL) + count(*) FILTER (WHERE sensor_5 IS NULL) + count(*) FILTER (WHERE sensor_6 IS NULL) + count(*) FILTER (WHERE sensor_7 IS NULL) + count(*) FILTER (WHERE sensor_8 IS NULL) + count(*) FILTER (WHERE sensor_9 IS NULL) + count(*) FILTER (WHERE sensor_10 IS NULL) + count(*) FILTER (WHERE sensor_11 IS NULL) + count(*) FILTER (WHERE sensor_12 IS NULL) + count(*) FILTER (WHERE sensor_13 IS NULL) + count(*) FILTER (WHERE sensor_14 IS NULL) + count(*) FILTER (WHERE sensor_15 IS NULL) + count(*) FILTER (WHERE sensor_16 IS NULL) + count(*) FILTER (WHERE sensor_17 IS NULL) + count(*) FILTER (WHERE sensor_18 IS NULL) + count(*) FILTER (WHERE sensor_19 IS NULL) + count(*) FILTER (WHERE sensor_20 IS NULL) + count(*) FILTER (WHERE sensor_21 IS NULL) FROM readings) AS null_cells,
+       (SELECT count(*) FILTER (WHERE isnan(setting_1)) + count(*) FILTER (WHERE isnan(setting_2)) + count(*) FILTER (WHERE isnan(setting_3)) + count(*) FILTER (WHERE isnan(sensor_1)) + count(*) FILTER (WHERE isnan(sensor_2)) + count(*) FILTER (WHERE isnan(sensor_3)) + count(*) FILTER (WHERE isnan(sensor_4)) + count(*) FILTER (WHERE isnan(sensor_5)) + count(*) FILTER (WHERE isnan(sensor_6)) + count(*) FILTER (WHERE isnan(sensor_7)) + count(*) FILTER (WHERE isnan(sensor_8)) + count(*) FILTER (WHERE isnan(sensor_9)) + count(*) FILTER (WHERE isnan(sensor_10)) + count(*) FILTER (WHERE isnan(sensor_11)) + count(*) FILTER (WHERE isnan(sensor_12)) + count(*) FILTER (WHERE isnan(sensor_13)) + count(*) FILTER (WHERE isnan(sensor_14)) + count(*) FILTER (WHERE isnan(sensor_15)) + count(*) FILTER (WHERE isnan(sensor_16)) + count(*) FILTER (WHERE isnan(sensor_17)) + count(*) FILTER (WHERE isnan(sensor_18)) + count(*) FILTER (WHERE isnan(sensor_19)) + count(*) FILTER (WHERE isnan(sensor_20)) + count(*) FILTER (WHERE isnan(sensor_21)) FROM readings) AS nan_cells,
+       (SELECT count(*) FILTER (WHERE isinf(setting_1)) + count(*) FILTER (WHERE isinf(setting_2)) + count(*) FILTER (WHERE isinf(setting_3)) + count(*) FILTER (WHERE isinf(sensor_1)) + count(*) FILTER (WHERE isinf(sensor_2)) + count(*) FILTER (WHERE isinf(sensor_3)) + count(*) FILTER (WHERE isinf(sensor_4)) + count(*) FILTER (WHERE isinf(sensor_5)) + count(*) FILTER (WHERE isinf(sensor_6)) + count(*) FILTER (WHERE isinf(sensor_7)) + count(*) FILTER (WHERE isinf(sensor_8)) + count(*) FILTER (WHERE isinf(sensor_9)) + count(*) FILTER (WHERE isinf(sensor_10)) + count(*) FILTER (WHERE isinf(sensor_11)) + count(*) FILTER (WHERE isinf(sensor_12)) + count(*) FILTER (WHERE isinf(sensor_13)) + count(*) FILTER (WHERE isinf(sensor_14)) + count(*) FILTER (WHERE isinf(sensor_15)) + count(*) FILTER (WHERE isinf(sensor_16)) + count(*) FILTER (WHERE isinf(sensor_17)) + count(*) FILTER (WHERE isinf(sensor_18)) + count(*) FILTER (WHERE isinf(sensor_19)) + count(*) FILTER (WHERE isinf(sensor_20)) + count(*) FILTER (WHERE isinf(sensor_21)) FROM readings) AS infinite_cells,
+       (SELECT count(*) FROM readings WHERE ingested_at > recorded_at + INTERVAL 1 HOUR) AS late_rows"""
+
+STREAM_UPSERT_READINGS_SQL = UPSERT_CORRECTED_READINGS_SQL
+
+STREAM_UNIT_LAST_SEEN_SQL = """
+SELECT unit_id, max(cycle) AS last_cycle, max(recorded_at) AS last_recorded_at,
+       max(ingested_at) AS last_ingested_at, count(*) AS raw_rows
+FROM readings GROUP BY unit_id"""
+
+STREAM_HOURLY_SENSOR_STATS_SQL = """
+SELECT window_start, sensor_name, count(v) AS value_count, avg(v) AS mean_value, max(v) AS max_value
+FROM (
+  SELECT window_start, sensor_name, CASE WHEN isnan(value) OR isinf(value) THEN NULL ELSE value END AS v
+  FROM (SELECT date_trunc('hour', recorded_at) AS window_start, sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21 FROM readings
+        WHERE ingested_at <= date_trunc('hour', recorded_at) + INTERVAL 4 HOUR)
+  UNPIVOT INCLUDE NULLS (value FOR sensor_name IN (sensor_1, sensor_2, sensor_3, sensor_4, sensor_5, sensor_6, sensor_7, sensor_8, sensor_9, sensor_10, sensor_11, sensor_12, sensor_13, sensor_14, sensor_15, sensor_16, sensor_17, sensor_18, sensor_19, sensor_20, sensor_21))
+) GROUP BY window_start, sensor_name"""
+
+
+def _trailing_alerts(sensor_filter: str, frame: str, min_values: int) -> str:
+    return with_detection(
+        f""", history AS (
+  SELECT unit_id, cycle, sensor_name, value,
+         count(value) OVER w AS n, avg(value) OVER w AS m, stddev_samp(value) OVER w AS sd,
+         min(value) OVER w AS lo, max(value) OVER w AS hi
+  FROM long_values WHERE value IS NOT NULL {sensor_filter}
+  WINDOW w AS (PARTITION BY unit_id, sensor_name ORDER BY cycle ROWS BETWEEN {frame} AND 1 PRECEDING)
+), scored AS (
+  SELECT unit_id, cycle, sensor_name, n, CASE WHEN lo = hi THEN 0.0 ELSE sd END AS s, value - m AS d FROM history
+)
+SELECT unit_id, cycle, sensor_name, d / s AS z_score,
+       CASE WHEN abs(d / s) > 5 THEN 'HIGH' WHEN abs(d / s) > 4 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+FROM scored WHERE n >= {min_values} AND s > 0 AND abs(d / s) > 3"""
+    )
+
+
+ROLLING_Z_ALERTS_SQL = _trailing_alerts("AND sensor_name IN (SELECT sensor_name FROM kept)", "30 PRECEDING", 10)
+
+STREAM_CAUSAL_ALERTS_SQL = _trailing_alerts("", "UNBOUNDED PRECEDING", 20)
+
+STREAM_ALERT_COUNTS_SQL = (
+    "SELECT unit_id, count(*) AS alerts, count(*) FILTER (WHERE severity = 'HIGH') AS high_alerts, "
+    "min(cycle) AS first_alert_cycle, max(cycle) AS last_alert_cycle FROM ("
+    + STREAM_CAUSAL_ALERTS_SQL
+    + ") GROUP BY unit_id"
+)
