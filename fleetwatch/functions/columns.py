@@ -38,10 +38,14 @@ def exact_ratio_2dp(num: Column, den: Column) -> Column:
     return hundredths / F.lit(100.0)
 
 
+def beyond(z: Column, cutoff: float) -> Column:
+    """``abs(z) > cutoff``, strictly, with scores within rounding noise of the cut-off counted as on it."""
+    return F.abs(z) > F.lit(cutoff * (1.0 + schema.CUTOFF_TOLERANCE))
+
+
 def severity_of(z: Column, medium: float = schema.MEDIUM_CUTOFF, high: float = schema.HIGH_CUTOFF) -> Column:
     """HIGH above ``high``, MEDIUM above ``medium``, else LOW; strict, sign ignored."""
-    a = F.abs(z)
-    return F.when(a > F.lit(high), F.lit("HIGH")).when(a > F.lit(medium), F.lit("MEDIUM")).otherwise(F.lit("LOW"))
+    return F.when(beyond(z, high), F.lit("HIGH")).when(beyond(z, medium), F.lit("MEDIUM")).otherwise(F.lit("LOW"))
 
 
 def severity_rank(severity: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch import schema
-from fleetwatch.functions import exact_ratio_2dp, sample_stddev, severity_of, zero_safe_z
+from fleetwatch.functions import beyond, exact_ratio_2dp, sample_stddev, severity_of, zero_safe_z
 from fleetwatch.operators.frames import long_rows
 from fleetwatch.operators.ordering import number_rows
 
@@ -64,7 +64,7 @@ def unit_z_scores(scored: DataFrame, sensors: list[str]) -> DataFrame:
 
 
 def _flag(z, threshold: float):
-    return F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False))
+    return F.coalesce(beyond(z, threshold), F.lit(False))
 
 
 def sensor_flags(scored: DataFrame, sensors: list[str], threshold: float = schema.THRESHOLD) -> DataFrame:

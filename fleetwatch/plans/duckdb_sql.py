@@ -45,6 +45,7 @@ clean AS (
 )"""
 
 # Long sensor values (NULLs kept), kept sensors, per-unit z-scores and alerts.
+# Cut-offs are strict; a score within 1e-12 relative of a cut-off counts as on it.
 DETECTION_CTES = CLEAN_READINGS_CTE + """,
 long_values AS (
   SELECT unit_id, cycle, sensor_name, value
@@ -67,8 +68,8 @@ z AS (
 alerts AS (
   SELECT CAST(row_number() OVER (ORDER BY unit_id, cycle, CAST(split_part(sensor_name, '_', 2) AS INT)) AS BIGINT) AS alert_id,
          unit_id, cycle, sensor_name,
-         CASE WHEN abs(z_score) > 5 THEN 'HIGH' WHEN abs(z_score) > 4 THEN 'MEDIUM' ELSE 'LOW' END AS severity
-  FROM z WHERE abs(z_score) > 3
+         CASE WHEN abs(z_score) > 5.000000000005 THEN 'HIGH' WHEN abs(z_score) > 4.000000000004 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+  FROM z WHERE abs(z_score) > 3.000000000003
 ),
 rul AS (
   SELECT unit_id, cycle, CAST(max(cycle) OVER (PARTITION BY unit_id) - cycle AS INT) AS rul FROM clean
@@ -110,32 +111,32 @@ REMAINING_USEFUL_LIFE_SQL = with_detection("SELECT unit_id, cycle, rul FROM rul"
 UNIT_Z_SCORES_SQL = with_detection("SELECT unit_id, cycle, sensor_name, z_score FROM z")
 
 SENSOR_FLAGS_SQL = with_detection(
-    "SELECT unit_id, cycle, sensor_name, z_score, coalesce(abs(z_score) > 3, false) AS flagged FROM z"
+    "SELECT unit_id, cycle, sensor_name, z_score, coalesce(abs(z_score) > 3.000000000003, false) AS flagged FROM z"
 )
 
 ROW_ANOMALY_FLAG_SQL = with_detection(
     """SELECT c.unit_id, c.cycle,
-       coalesce(sum(CASE WHEN abs(z.z_score) > 3 THEN 1 ELSE 0 END), 0) > 0 AS anomaly,
-       CAST(coalesce(sum(CASE WHEN abs(z.z_score) > 3 THEN 1 ELSE 0 END), 0) AS INT) AS flagged_sensors
+       coalesce(sum(CASE WHEN abs(z.z_score) > 3.000000000003 THEN 1 ELSE 0 END), 0) > 0 AS anomaly,
+       CAST(coalesce(sum(CASE WHEN abs(z.z_score) > 3.000000000003 THEN 1 ELSE 0 END), 0) AS INT) AS flagged_sensors
 FROM clean c LEFT JOIN z ON z.unit_id = c.unit_id AND z.cycle = c.cycle
 GROUP BY c.unit_id, c.cycle"""
 )
 
 ANOMALOUS_READINGS_SQL = with_detection(
     """SELECT * EXCLUDE (recorded_at, ingested_at) FROM clean c
-WHERE EXISTS (SELECT 1 FROM z WHERE z.unit_id = c.unit_id AND z.cycle = c.cycle AND abs(z.z_score) > 3)"""
+WHERE EXISTS (SELECT 1 FROM z WHERE z.unit_id = c.unit_id AND z.cycle = c.cycle AND abs(z.z_score) > 3.000000000003)"""
 )
 
 ANOMALY_RATE_SQL = with_detection(
     """SELECT CAST(a AS BIGINT) AS anomaly_count, CAST(n AS BIGINT) AS reading_count,
        """ + round2_exact("100 * a", "n") + """ AS anomaly_pct
 FROM (SELECT count(*) AS n,
-             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM z WHERE z.unit_id = c.unit_id AND z.cycle = c.cycle AND abs(z.z_score) > 3)) AS a
+             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM z WHERE z.unit_id = c.unit_id AND z.cycle = c.cycle AND abs(z.z_score) > 3.000000000003)) AS a
       FROM clean c)"""
 )
 
 UNPIVOT_ANOMALIES_SQL = with_detection(
-    "SELECT unit_id, cycle, sensor_name, z_score FROM z WHERE abs(z_score) > 3"
+    "SELECT unit_id, cycle, sensor_name, z_score FROM z WHERE abs(z_score) > 3.000000000003"
 )
 
 GRADE_SEVERITY_SQL = with_detection("SELECT unit_id, cycle, sensor_name, severity FROM alerts")
@@ -276,9 +277,9 @@ FROM alerts a JOIN clean c USING (unit_id, cycle) GROUP BY 1"""
 
 THRESHOLD_SWEEP_SQL = with_detection(
     """SELECT CAST(t AS DOUBLE) AS threshold,
-       count(*) FILTER (WHERE abs(z_score) > t) AS flagged_values,
-       count(DISTINCT CASE WHEN abs(z_score) > t THEN (unit_id, cycle) END) AS anomalous_readings,
-       count(DISTINCT CASE WHEN abs(z_score) > t THEN unit_id END) AS alerted_units
+       count(*) FILTER (WHERE abs(z_score) > t * (1 + 1e-12)) AS flagged_values,
+       count(DISTINCT CASE WHEN abs(z_score) > t * (1 + 1e-12) THEN (unit_id, cycle) END) AS anomalous_readings,
+       count(DISTINCT CASE WHEN abs(z_score) > t * (1 + 1e-12) THEN unit_id END) AS alerted_units
 FROM z, (SELECT unnest([2.5, 3.0, 3.5, 4.0, 4.5, 5.0]) AS t) GROUP BY t"""
 )
 
@@ -533,8 +534,8 @@ def _trailing_alerts(sensor_filter: str, frame: str, min_values: int) -> str:
   SELECT unit_id, cycle, sensor_name, n, CASE WHEN lo = hi THEN 0.0 ELSE sd END AS s, value - m AS d FROM history
 )
 SELECT unit_id, cycle, sensor_name, d / s AS z_score,
-       CASE WHEN abs(d / s) > 5 THEN 'HIGH' WHEN abs(d / s) > 4 THEN 'MEDIUM' ELSE 'LOW' END AS severity
-FROM scored WHERE n >= {min_values} AND s > 0 AND abs(d / s) > 3"""
+       CASE WHEN abs(d / s) > 5.000000000005 THEN 'HIGH' WHEN abs(d / s) > 4.000000000004 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+FROM scored WHERE n >= {min_values} AND s > 0 AND abs(d / s) > 3.000000000003"""
     )
 
 

@@ -23,6 +23,10 @@ MIN_STDDEV = 0.01
 THRESHOLD = 3.0
 MEDIUM_CUTOFF = 4.0
 HIGH_CUTOFF = 5.0
+# Cut-offs are strict. A score within this relative distance of a cut-off
+# counts as on it: double rounding cannot tell 3.000000000000003 from an exact
+# 3 (which integer-valued sensors do produce), and on it means not beyond it.
+CUTOFF_TOLERANCE = 1e-12
 
 # Stored-table limits: engines.dataset VARCHAR(10), fault_mode and condition
 # VARCHAR(50), alerts.sensor_name VARCHAR(20), alerts.severity VARCHAR(10).
