@@ -91,9 +91,47 @@ def upsert_readings_batch(target: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+def _delivery_id(name: str) -> int | None:
+    return int(name[len("batch-b"):]) if name.startswith("batch-b") and name[len("batch-b"):].isdigit() else None
+
+
 def current_readings(spark: SparkSession, target: str) -> DataFrame:
-    """The merged target: per key the delivery with the greatest ``ingested_at``."""
-    return upsert_corrected_readings(folders.read_folder(spark, target, schema.READINGS_SCHEMA))
+    """The merged target: per key the delivery with the greatest ``ingested_at``.
+
+    When a compacted snapshot exists, only it and the deliveries published
+    after it are read; the merge is idempotent, so the result is the same.
+    """
+    snapshots = sorted(
+        (int(n[len("batch-upto-"):]), n) for n in folders.list_names(spark, f"{target}/_snapshots") if n.startswith("batch-upto-")
+    )
+    if not snapshots:
+        return upsert_corrected_readings(folders.read_folder(spark, target, schema.READINGS_SCHEMA))
+    upto, name = snapshots[-1]
+    parts = [spark.read.schema(schema.READINGS_SCHEMA).parquet(f"{target}/_snapshots/{name}")]
+    newer = [n for n in folders.list_names(spark, target) if (_delivery_id(n) or -1) > upto]
+    if newer:
+        parts.append(spark.read.schema(schema.READINGS_SCHEMA).parquet(*[f"{target}/{n}" for n in newer]))
+    merged = parts[0]
+    for more in parts[1:]:
+        merged = merged.unionByName(more)
+    return upsert_corrected_readings(merged)
+
+
+def compact_current_readings(spark: SparkSession, target: str) -> int:
+    """Store the merged target as a snapshot covering every published delivery.
+
+    Later reads start from the snapshot, so readers' work no longer grows with
+    the number of micro-batches. Returns the last delivery id covered (-1 when
+    there is none). Deliveries are kept; nothing is deleted.
+    """
+    ids = [i for i in (_delivery_id(n) for n in folders.list_names(spark, target)) if i is not None]
+    if not ids:
+        return -1
+    upto = max(ids)
+    if not folders.is_published(spark, f"{target}/_snapshots", f"upto-{upto}"):
+        current = current_readings(spark, target)
+        folders.publish(current, f"{target}/_snapshots", f"upto-{upto}")
+    return upto
 
 
 HOURLY_PARTIAL_DDL = "window_start TIMESTAMP_NTZ, sensor_name STRING, n BIGINT, total DOUBLE, top DOUBLE"

@@ -38,6 +38,8 @@ def _stream_upsert(spark: SparkSession, tables_dir: str) -> str:
     root = _stream_root(spark, tables_dir, "stream_upsert")
     source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
     feeds.run_available(source, feeds.upsert_readings_batch(f"{root}/target"), f"{root}/_checkpoint")
+    # Caught up: store the merged state so readers start from one snapshot.
+    feeds.compact_current_readings(spark, f"{root}/target")
     return f"{root}/target"
 
 

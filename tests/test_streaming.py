@@ -116,3 +116,27 @@ def test_ingest_first_line_wins(spark, scratch):
     reasons = sorted(r.reason for r in folders.read_folder(spark, f"{scratch}/q", "line_id BIGINT, source_file STRING, line_no INT, reason STRING").collect())
     assert reasons == ["existing_key", "existing_key", "too_few_fields"]
     assert BASE_TIME is not None
+
+
+def test_compaction_keeps_the_result(spark, scratch):
+    rows = _feed_rows()
+    land = f"{scratch}/land"
+    ordered = sorted(rows, key=lambda r: r[-1])
+    first, second = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
+    for i, part in enumerate((first[: len(first) // 2], first[len(first) // 2 :])):
+        readings_df(spark, part).coalesce(1).write.parquet(f"{land}/a-{i}")
+    target, ckpt = f"{scratch}/target", f"{scratch}/ckpt"
+
+    def run():
+        src = spark.readStream.schema(schema.READINGS_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(land)
+        feeds.run_available(src, feeds.upsert_readings_batch(target), ckpt)
+
+    run()
+    upto = feeds.compact_current_readings(spark, target)
+    assert upto >= 0
+    assert _sorted(feeds.current_readings(spark, target)) == _sorted(upsert_corrected_readings(readings_df(spark, first)))
+    readings_df(spark, second).coalesce(1).write.parquet(f"{land}/b-0")
+    run()
+    assert _sorted(feeds.current_readings(spark, target)) == _sorted(upsert_corrected_readings(readings_df(spark, rows)))
+    assert feeds.compact_current_readings(spark, target) > upto
+    assert _sorted(feeds.current_readings(spark, target)) == _sorted(upsert_corrected_readings(readings_df(spark, rows)))
