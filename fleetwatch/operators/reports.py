@@ -257,3 +257,32 @@ def dataset_alert_summary(clean: DataFrame, alerts: DataFrame, engines: DataFram
             "avg_rul_at_first_alert"
         ),
     )
+
+
+def alert_horizon_precision(alerts: DataFrame, clean: DataFrame, horizon: int = 30) -> DataFrame:
+    """Per sensor: how many alerts fall within ``horizon`` cycles of failure.
+
+    ``precision_pct`` is the exact share of the sensor's alerts with
+    ``rul <= horizon``; ``base_rate_pct`` the share of all clean readings that
+    close to failure; ``lift`` their ratio. A lift well above 1 marks a sensor
+    whose alerts foreshadow failure rather than fire at random.
+    """
+    within = F.col("rul") <= F.lit(horizon)
+    per_sensor = _alerts_with_rul(alerts, clean).groupBy("sensor_name").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(within).cast("long").alias("alerts_within_horizon")
+    )
+    labelled = clean.select("unit_id", "cycle").join(unit_last_cycle(clean), "unit_id").withColumn(
+        "rul", F.col("last_cycle") - F.col("cycle")
+    )
+    base = labelled.agg(F.count(F.lit(1)).alias("_readings"), F.count_if(within).cast("long").alias("_near"))
+    out = attach_row(per_sensor, base)
+    return out.select(
+        "sensor_name",
+        "alerts",
+        "alerts_within_horizon",
+        exact_ratio_2dp(F.lit(100) * F.col("alerts_within_horizon"), F.col("alerts")).alias("precision_pct"),
+        exact_ratio_2dp(F.lit(100) * F.col("_near"), F.col("_readings")).alias("base_rate_pct"),
+        F.try_divide(
+            F.col("alerts_within_horizon") / F.col("alerts"), F.col("_near") / F.col("_readings")
+        ).alias("lift"),
+    )

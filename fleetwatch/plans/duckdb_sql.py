@@ -549,3 +549,15 @@ STREAM_ALERT_COUNTS_SQL = (
     + STREAM_CAUSAL_ALERTS_SQL
     + ") GROUP BY unit_id"
 )
+
+ALERT_HORIZON_PRECISION_SQL = with_detection(
+    """, per_sensor AS (
+  SELECT a.sensor_name, count(*) AS alerts, count(*) FILTER (WHERE r.rul <= 30) AS near
+  FROM alerts a JOIN rul r USING (unit_id, cycle) GROUP BY a.sensor_name
+), base AS (SELECT count(*) AS readings, count(*) FILTER (WHERE rul <= 30) AS near FROM rul)
+SELECT p.sensor_name, p.alerts, p.near AS alerts_within_horizon,
+       """ + round2_exact("100 * p.near", "p.alerts") + """ AS precision_pct,
+       """ + round2_exact("100 * b.near", "b.readings") + """ AS base_rate_pct,
+       (p.near / p.alerts) / NULLIF(b.near / b.readings, 0) AS lift
+FROM per_sensor p, base b"""
+)

@@ -113,3 +113,8 @@ def preview_readings(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 def unit_drilldown(spark: SparkSession, tables_dir: str, unit: int = 1, sensor: str = "sensor_2") -> DataFrame:
     f = fleet(spark, tables_dir)
     return drilldown.unit_drilldown(f.clean, f.alerts, f.kept(), unit, sensor)
+
+
+def alert_horizon_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = fleet(spark, tables_dir)
+    return reports.alert_horizon_precision(f.alerts, f.clean)
