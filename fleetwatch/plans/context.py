@@ -15,10 +15,10 @@ from fleetwatch import schema
 from fleetwatch.operators.clean import upsert_corrected_readings, with_rul
 from fleetwatch.operators.detect import detect_alerts, score, unit_moments
 from fleetwatch.operators.profile import kept_sensors
-from fleetwatch.sources.tables import read_table
+from fleetwatch.sources.tables import read_table, table_version
 from fleetwatch.workspace import materialize
 
-_CACHE: dict[tuple[str, str], "FleetData"] = {}
+_CACHE: dict[tuple[str, str], tuple[str, "FleetData"]] = {}
 
 
 class FleetData:
@@ -94,8 +94,12 @@ class FleetData:
 
 
 def fleet(spark: SparkSession, tables_dir: str) -> FleetData:
-    """The session's shared derived tables for ``tables_dir``."""
+    """The session's shared derived tables for ``tables_dir``.
+
+    They are derived anew when the files of the readings have changed.
+    """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _CACHE:
-        _CACHE[key] = FleetData(spark, tables_dir)
-    return _CACHE[key]
+    version = table_version(spark, tables_dir, "readings")
+    if key not in _CACHE or _CACHE[key][0] != version:
+        _CACHE[key] = version, FleetData(spark, tables_dir)
+    return _CACHE[key][1]

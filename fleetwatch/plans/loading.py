@@ -16,11 +16,14 @@ from fleetwatch import schema
 from fleetwatch.plans.context import fleet
 from fleetwatch.sinks import folders, loaders
 from fleetwatch.sources.sensor_log import parse_sensor_log as parse_lines
-from fleetwatch.workspace import fresh_path, run_dir
+from fleetwatch.sources.tables import table_version
+from fleetwatch.workspace import fresh_path, state_dir
 
 
-def _stable_id(tables_dir: str, job: str) -> str:
-    return hashlib.sha1(f"{job}:{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
+def _run_id(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """Names a run by the files it reads: new files make a new run, in any process."""
+    version = table_version(spark, tables_dir, table)
+    return hashlib.sha1(f"{table}:{tables_dir.rstrip('/')}:{version}".encode()).hexdigest()[:16]
 
 
 def parse_sensor_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,26 +81,30 @@ def load_sensor_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaders.load_sensor_log(f.log_lines, f.raw_readings, f.engines, targets, "load")
 
 
-def restart_log_load(spark: SparkSession, tables_dir: str, stop_after: str | None = None) -> DataFrame:
-    """The log load under a run id fixed by its input: rerunning resumes it.
+def restart_log_load(
+    spark: SparkSession, tables_dir: str, stop_after: str | None = None, root: str | None = None
+) -> DataFrame:
+    """The log load under a run id fixed by its input files: rerunning resumes it.
 
-    Targets and state live under a folder named by the same id, so calling
-    this again after a stop (``stop_after`` simulates one) finishes the
-    remaining steps from the stored plan and never writes a row twice.
+    Targets and progress live below ``root``, by default a fixed place in the
+    shared folder, so a call after a stop (``stop_after`` simulates one)
+    finishes the remaining steps from the stored plan, also in another
+    process, and never writes a row twice. New log files make a new run, which
+    appends to the same targets.
     """
     f = fleet(spark, tables_dir)
-    run_id = _stable_id(tables_dir, "log_load")
-    targets = _load_targets(spark, f"{run_dir(spark)}/resumable-load-{run_id}")
+    run_id = _run_id(spark, tables_dir, "log_lines")
+    targets = _load_targets(spark, root or state_dir(spark, tables_dir, "log_load"))
     return loaders.load_sensor_log(
         f.log_lines, f.raw_readings, f.engines, targets, run_id, stop_after=stop_after
     )
 
 
-def restart_detection_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detection under a run id fixed by its input; a rerun completes the same table."""
+def restart_detection_run(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Detection under a run id fixed by its input files; a rerun completes the same table."""
     f = fleet(spark, tables_dir)
-    run_id = _stable_id(tables_dir, "detection")
-    root = f"{run_dir(spark)}/resumable-detection-{run_id}"
+    run_id = _run_id(spark, tables_dir, "readings")
+    root = root or f"{state_dir(spark, tables_dir, 'detection')}/{run_id}"
     return loaders.restart_detection_run(f.alerts, f"{root}/alerts", f"{root}/_state", run_id)
 
 

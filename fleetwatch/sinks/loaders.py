@@ -10,6 +10,7 @@ end state equals one uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,25 +53,35 @@ def new_engines(incoming: DataFrame, stored_engines: DataFrame) -> DataFrame:
 def insert_new_engines(incoming: DataFrame, stored_engines: DataFrame, engines_dir: str, batch_id: str) -> DataFrame:
     """Append registrations of unseen units to ``engines_dir``; stored rows always win.
 
-    Returns the rows appended by this call (empty when nothing was new or the
-    batch was already published).
+    Units that ``engines_dir`` already holds count as stored. Returns the rows
+    appended by this call (empty when nothing was new).
     """
-    fresh = materialize(new_engines(incoming, stored_engines), "new_engines")
+    spark = incoming.sparkSession
+    own = folders.read_folder(spark, engines_dir, schema.ENGINES_SCHEMA).select("unit_id")
+    known = stored_engines.select("unit_id").unionByName(own)
+    fresh = materialize(new_engines(incoming, known), "new_engines")
     if fresh.isEmpty():
         return fresh
     return fresh if folders.publish(fresh, engines_dir, batch_id) else fresh.limit(0)
 
 
+def _known_keys(stored: DataFrame, readings_dir: str) -> DataFrame:
+    """Keys of the stored readings and of what ``readings_dir`` has received since."""
+    own = folders.read_folder(stored.sparkSession, readings_dir, schema.STORED_READINGS_SCHEMA)
+    keys = [df.where(F.col("cycle").isNotNull()).select("unit_id", "cycle") for df in (stored, own)]
+    return keys[0].unionByName(keys[1]).distinct()
+
+
 def append_readings(batch: DataFrame, stored_keys: DataFrame, readings_dir: str, batch_id: str) -> DataFrame:
     """Append a parsed batch with ``rul``, or nothing when any key conflicts.
 
-    A key conflicts when it is already stored or occurs on more than one batch
-    row. Returns ``unit_id, cycle, status``: the conflicting keys with
+    A key conflicts when it is already stored, there or in ``readings_dir``, or
+    occurs on more than one batch row. Returns ``unit_id, cycle, status``: the conflicting keys with
     'conflict', or every batch key with 'written'.
     """
     rows = batch.select(*[f.name for f in schema.PARSED_LOG_SCHEMA.fields])
     repeated = rows.groupBy("unit_id", "cycle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    stored = stored_keys.where(F.col("cycle").isNotNull()).select("unit_id", "cycle").distinct()
+    stored = _known_keys(stored_keys, readings_dir)
     clash = rows.select("unit_id", "cycle").join(stored, ["unit_id", "cycle"], "left_semi")
     conflicts = materialize(
         repeated.select("unit_id", "cycle").unionByName(clash).distinct(), "conflicts"
@@ -201,7 +212,15 @@ def load_sensor_log(
     plan_dir = f"{targets.state_dir.rstrip('/')}/{run_id}"
     parts = ("engines", "readings", "quarantine")
     if not all(folders.is_published(spark, f"{plan_dir}/{p}", "plan") for p in parts):
-        plan = plan_log_load(log_lines, stored_readings, stored_engines, dataset, fault_mode, condition)
+        own_engines = folders.read_folder(spark, targets.engines_dir, schema.ENGINES_SCHEMA).select("unit_id")
+        plan = plan_log_load(
+            log_lines,
+            _known_keys(stored_readings, targets.readings_dir),
+            stored_engines.select("unit_id").unionByName(own_engines),
+            dataset,
+            fault_mode,
+            condition,
+        )
         for p in parts:
             folders.publish(plan[p], f"{plan_dir}/{p}", "plan")
     stored_plan = {
@@ -221,16 +240,21 @@ def restart_detection_run(alerts: DataFrame, alerts_dir: str, state_dir: str, ru
     """Complete the alerts table exactly once for detection run ``run_id``.
 
     The detected alerts are first stored as the run's plan, so a restart
-    writes the same ids; the table then gets the plan as batch ``run_id``,
-    skipped when already published. A stop during a write leaves only a hidden
-    staging folder, which readers never see.
+    writes the same ids; the table then gets the alerts of the plan that it
+    lacks, whoever wrote the others. A complete table is left as it is. A stop
+    during a write leaves only a hidden staging folder, which readers never see.
     """
     spark = alerts.sparkSession
     plan_dir = f"{state_dir.rstrip('/')}/{run_id}/alerts"
     if not folders.is_published(spark, plan_dir, "plan"):
         folders.publish(alerts.select(*schema.ALERTS_SCHEMA.fieldNames()), plan_dir, "plan")
     plan = spark.read.parquet(folders.batch_path(plan_dir, "plan"))
-    folders.publish(plan, alerts_dir, run_id)
+    held = folders.read_folder(spark, alerts_dir, schema.ALERTS_SCHEMA)
+    missing = materialize(plan.join(held, ["unit_id", "cycle", "sensor_name"], "left_anti"), "missing_alerts")
+    if not missing.isEmpty():
+        # A batch of this name exists if the table has lost rows since; these come as a batch of their own.
+        name = f"{run_id}-{uuid.uuid4().hex[:8]}" if folders.is_published(spark, alerts_dir, run_id) else run_id
+        folders.publish(missing.select(*schema.ALERTS_SCHEMA.fieldNames()), alerts_dir, name)
     return folders.read_folder(spark, alerts_dir, schema.ALERTS_SCHEMA)
 
 

@@ -26,7 +26,7 @@ TOKEN_PATTERN = r"[^ \t\n\r\x0B\f]+"
 VALUE_PATTERN = r"(?:[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NA|NaN|nan)"
 INTEGER_PATTERN = r"[+-]?+[0-9]++"
 # A whole acceptable line: two integers, then measured values.
-LINE_PATTERN = rf"^{WHITE}*+{INTEGER_PATTERN}{WHITE}++{INTEGER_PATTERN}(?:{WHITE}++{VALUE_PATTERN})*+{WHITE}*+$"
+LINE_PATTERN = rf"^{WHITE}*+{INTEGER_PATTERN}{WHITE}++{INTEGER_PATTERN}(?:{WHITE}++{VALUE_PATTERN})*+{WHITE}*+\z"
 # Tokens that stand for a missing value.
 MISSING_TOKENS = ("NA", "NaN", "nan")
 

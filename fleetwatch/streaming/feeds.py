@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,22 +20,19 @@ from fleetwatch.functions import clean_double
 from fleetwatch.operators.clean import upsert_corrected_readings
 from fleetwatch.sinks import folders
 from fleetwatch.sources.sensor_log import parsed_fields, tokenize
+from fleetwatch.sources.tables import table_pattern
 
 
 def stream_source(
-    spark: SparkSession, folder: str, struct: T.StructType, file_glob: str = "*", max_files: int = 1
+    spark: SparkSession, tables_dir: str, name: str, struct: T.StructType, max_files: int = 100
 ) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` whose names match ``file_glob``.
+    """A file stream of the stored table ``name``, whether it is one file or a folder of files.
 
     The schema is fixed, never inferred; each micro-batch takes at most
     ``max_files`` new files, in the order they land.
     """
-    return (
-        spark.readStream.schema(struct)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(struct).option("maxFilesPerTrigger", max_files)
+    return stream.parquet(table_pattern(tables_dir, name))
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
@@ -51,7 +48,11 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 def ingest_log_lines_batch(stored_keys: DataFrame, target: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler for landed lines: parse, quarantine, keep first line per new key."""
+    """Micro-batch handler for landed lines: parse, quarantine, append lines with new keys.
+
+    All lines of a new key are appended. Which one counts is decided on
+    reading, by ``received_at``, so it does not depend on the order of arrival.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -65,23 +66,46 @@ def ingest_log_lines_batch(stored_keys: DataFrame, target: str, quarantine: str)
         parsed = tk.where((F.col("_n_tokens") > 0) & F.col("reject_reason").isNull()).select(
             *parsed_fields(["line_id", "source_file", "line_no", "received_at"])
         )
-        written = folders.read_folder(spark, target, schema.PARSED_LOG_SCHEMA).select("unit_id", "cycle")
-        known = stored_keys.unionByName(written)
-        first = Window.partitionBy("unit_id", "cycle").orderBy("received_at", "line_id")
-        ranked = parsed.withColumn("_rank", F.row_number().over(first))
-        existing = ranked.join(known, ["unit_id", "cycle"], "left_semi").select(
+        existing = parsed.join(stored_keys, ["unit_id", "cycle"], "left_semi").select(
             "line_id", "source_file", "line_no", F.lit("existing_key").alias("reason")
         )
-        fresh = ranked.join(known, ["unit_id", "cycle"], "left_anti")
-        later = fresh.where(F.col("_rank") > 1).select(
-            "line_id", "source_file", "line_no", F.lit("superseded").alias("reason")
-        )
-        folders.publish(rejected.unionByName(existing).unionByName(later), quarantine, bid)
-        folders.publish(fresh.where(F.col("_rank") == 1).select(*schema.PARSED_LOG_SCHEMA.fieldNames()), target, bid)
+        fresh = parsed.join(stored_keys, ["unit_id", "cycle"], "left_anti")
+        folders.publish(rejected.unionByName(existing), quarantine, bid)
+        folders.publish(fresh.select(*INGESTED_SCHEMA.fieldNames()), target, bid)
 
     return handle
 
 
+INGESTED_SCHEMA = T.StructType(
+    [
+        *schema.PARSED_LOG_SCHEMA.fields,
+        T.StructField("received_at", T.TimestampNTZType(), True),
+        T.StructField("line_id", T.LongType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("line_no", T.IntegerType(), True),
+    ]
+)
+
+
+def ingested_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The first line of each key: the smallest ``received_at``, then the smallest ``line_id``."""
+    lines = folders.read_folder(spark, target, INGESTED_SCHEMA)
+    values = [c for c in schema.PARSED_LOG_SCHEMA.fieldNames() if c not in ("unit_id", "cycle")]
+    first = lines.groupBy("unit_id", "cycle").agg(
+        F.min_by(F.struct(*values), F.struct("received_at", "line_id")).alias("_first")
+    )
+    return first.select("unit_id", "cycle", "_first.*")
+
+
+def superseded_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Appended lines that an earlier line of the same key replaces."""
+    lines = folders.read_folder(spark, target, INGESTED_SCHEMA)
+    first = lines.groupBy("unit_id", "cycle").agg(F.min_by("line_id", F.struct("received_at", "line_id")).alias("_first"))
+    return lines.join(first, ["unit_id", "cycle"]).where("line_id <> _first").select(
+        "line_id", "source_file", "line_no", F.lit("superseded").alias("reason")
+    )
+
+
 def upsert_readings_batch(target: str) -> Callable[[DataFrame, int], None]:
     """Micro-batch handler: the batch's latest row per key becomes a delivery of the target."""
 
@@ -143,7 +167,11 @@ def hourly_stats_batch(target: str, late_target: str, allowed_lateness_hours: in
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bid = f"b{batch_id}"
-        start = F.date_trunc("hour", F.col("recorded_at")).cast("timestamp_ntz")
+        # The clock hour as recorded; truncation as such would pass through the session's time zone.
+        into_hour = F.make_dt_interval(
+            mins=F.minute("recorded_at"), secs=F.expr("extract(SECOND FROM recorded_at)")
+        )
+        start = F.col("recorded_at") - into_hour
         closes = start + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
         marked = batch.withColumn("window_start", start).withColumn("_on_time", F.col("ingested_at") <= closes)
         late = marked.agg(F.count_if(~F.col("_on_time")).cast("long").alias("late_rows"))
@@ -171,6 +199,12 @@ def hourly_stats(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def late_row_count(spark: SparkSession, late_target: str) -> DataFrame:
+    """One row ``late_rows``: raw rows that came after their window had closed."""
+    late = folders.read_folder(spark, late_target, "late_rows BIGINT, batch_id BIGINT")
+    return late.agg(F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows"))
+
+
 LAST_SEEN_DDL = "unit_id BIGINT, last_cycle INT, last_recorded_at TIMESTAMP_NTZ, last_ingested_at TIMESTAMP_NTZ, raw_rows BIGINT, batch_id BIGINT"
 
 

@@ -18,7 +18,7 @@ from fleetwatch.operators.sequences import causal_z_alerts
 from fleetwatch.plans.context import fleet
 from fleetwatch.sinks import folders
 from fleetwatch.streaming import feeds
-from fleetwatch.workspace import fresh_path, materialize, run_dir
+from fleetwatch.workspace import fresh_path, materialize, run_dir, state_dir
 
 _SCORED: dict[tuple, DataFrame] = {}
 
@@ -36,7 +36,7 @@ def _stream_root(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 def _stream_upsert(spark: SparkSession, tables_dir: str) -> str:
     root = _stream_root(spark, tables_dir, "stream_upsert")
-    source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
+    source = feeds.stream_source(spark, tables_dir, "readings", schema.READINGS_SCHEMA)
     feeds.run_available(source, feeds.upsert_readings_batch(f"{root}/target"), f"{root}/_checkpoint")
     # Caught up: store the merged state so readers start from one snapshot.
     feeds.compact_current_readings(spark, f"{root}/target")
@@ -49,28 +49,41 @@ def stream_upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream landed lines into a readings target; return the written rows."""
+    """Stream landed lines into a readings target; return the written rows.
+
+    Target and checkpoint stay in the shared folder, so a later call, also
+    from another process, resumes the stream and reads only what landed since.
+    """
     f = fleet(spark, tables_dir)
-    root = fresh_path(spark, "stream_ingest")
+    root = state_dir(spark, tables_dir, "stream_ingest")
     stored_keys = f.raw_readings.where(F.col("cycle").isNotNull()).select("unit_id", "cycle").distinct()
-    source = feeds.stream_source(spark, tables_dir, schema.LOG_LINES_SCHEMA, "log_lines.parquet")
+    source = feeds.stream_source(spark, tables_dir, "log_lines", schema.LOG_LINES_SCHEMA)
     handler = feeds.ingest_log_lines_batch(stored_keys, f"{root}/readings", f"{root}/quarantine")
     feeds.run_available(source, handler, f"{root}/_checkpoint")
-    return folders.read_folder(spark, f"{root}/readings", schema.PARSED_LOG_SCHEMA)
+    return feeds.ingested_readings(spark, f"{root}/readings")
 
 
 def stream_hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly per-sensor statistics of on-time rows; late rows are counted apart."""
-    root = fresh_path(spark, "stream_hourly")
-    source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
+    """Hourly per-sensor statistics of on-time rows; ``stream_late_rows`` counts the others."""
+    return feeds.hourly_stats(spark, f"{_stream_hourly(spark, tables_dir)}/partials")
+
+
+def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows the hourly statistics leave out because they came too late."""
+    return feeds.late_row_count(spark, f"{_stream_hourly(spark, tables_dir)}/late")
+
+
+def _stream_hourly(spark: SparkSession, tables_dir: str) -> str:
+    root = _stream_root(spark, tables_dir, "stream_hourly")
+    source = feeds.stream_source(spark, tables_dir, "readings", schema.READINGS_SCHEMA)
     feeds.run_available(source, feeds.hourly_stats_batch(f"{root}/partials", f"{root}/late"), f"{root}/_checkpoint")
-    return feeds.hourly_stats(spark, f"{root}/partials")
+    return root
 
 
 def stream_unit_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's latest cycle, timestamps and raw row count from a stateful stream."""
     root = fresh_path(spark, "stream_last_seen")
-    source = feeds.stream_source(spark, tables_dir, schema.READINGS_SCHEMA, "readings.parquet")
+    source = feeds.stream_source(spark, tables_dir, "readings", schema.READINGS_SCHEMA)
     feeds.run_available(
         feeds.last_seen_state(source), feeds.last_seen_batch(f"{root}/updates"), f"{root}/_checkpoint", "update"
     )

@@ -9,6 +9,7 @@ runs in local mode; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import tempfile
 import uuid
@@ -44,6 +45,13 @@ def run_dir(spark: SparkSession) -> str:
     return _RUN_DIRS[app]
 
 
+def state_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Where a job over ``tables_dir`` keeps its progress: the same place in every process."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/fleetwatch-state/{job}-{tag}"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location for a table called ``name``."""
     return f"{run_dir(spark)}/{name}-{next(_COUNTER)}"

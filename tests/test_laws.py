@@ -84,10 +84,13 @@ def test_quality_report_counts(spark, folder):
     assert row.late_rows == raw.where("ingested_at > recorded_at + INTERVAL 1 HOUR").count()
 
 
-def test_rul_regression_beats_mean(spark, folder):
+def test_rul_regression_beats_mean_of_ordinary_units(spark, folder):
     pred = advanced.rul_regression(spark, folder)
-    test = pred.where("split = 'test'")
-    train_mean = pred.where("split = 'train'").agg(F.avg("rul")).first()[0]
+    assert pred.where("predicted_rul is not null").count() == fleet(spark, folder).clean.count()
+    # The test rig outlives all other units and would inflate a common mean.
+    ordinary = pred.where("unit_id <> 1")
+    test = ordinary.where("split = 'test'")
+    train_mean = ordinary.where("split = 'train'").agg(F.avg("rul")).first()[0]
     mae = test.agg(F.avg(F.abs(F.col("rul") - F.col("predicted_rul")))).first()[0]
     base = test.agg(F.avg(F.abs(F.col("rul") - F.lit(train_mean)))).first()[0]
     assert mae < base

@@ -10,6 +10,7 @@ import random
 import pandas as pd
 import pytest
 
+from fleetwatch import schema
 from fleetwatch.operators import quality, reports, sequences
 from fleetwatch.operators.clean import upsert_corrected_readings
 from fleetwatch.operators.ordering import blocked_sequence, number_rows
@@ -165,3 +166,34 @@ def test_alert_runs(spark):
         (1, "sensor_2", 9, 9, 1, "LOW"),
         (2, "sensor_2", 2, 2, 1, "LOW"),
     ]
+
+
+def test_blocks_do_not_change_results(spark):
+    """Long NULL stretches, and a nearly flat sensor far from zero, in tiny blocks and in one."""
+    rows = []
+    for cycle in range(1, 1501):
+        cells = {"sensor_2": float(cycle % 7) if cycle <= 10 or cycle > 1400 else None}
+        cells["sensor_3"] = 9046.0 + 0.001 * ((cycle * 37) % 11) / 11 + (0.02 if cycle in (700, 1400) else 0)
+        rows.append(reading(1, cycle, cells))
+    rows += [reading(2, c, {"sensor_2": None, "sensor_3": 1.0}) for c in range(1, 30)]
+    frame = readings_df(spark, rows).select("unit_id", "cycle", *schema.MEASURES)
+    sensors = ["sensor_2", "sensor_3"]
+
+    def smoothed(block_rows):
+        out = sequences.smoothed_health_index(frame, sensors, block_rows=block_rows).collect()
+        return {(r.unit_id, r.cycle, r.sensor_name): r.smoothed for r in out}
+
+    small, large = smoothed(97), smoothed(10_000)
+    assert small.keys() == large.keys() and len(large) == 2 * len(rows)
+    assert large[(1, 1400, "sensor_2")] is not None and large[(2, 5, "sensor_2")] is None
+    for key, value in large.items():
+        assert small[key] == (None if value is None else pytest.approx(value, rel=1e-12))
+
+    def scores(block_rows):
+        out = sequences.causal_z_alerts(frame, sensors, block_rows=block_rows).collect()
+        return {(r.unit_id, r.cycle, r.sensor_name): r.z_score for r in out}
+
+    small, large = scores(97), scores(10_000)
+    assert {(1, 700, "sensor_3"), (1, 1400, "sensor_3")} <= set(large) == set(small)
+    for key, value in large.items():
+        assert small[key] == pytest.approx(value, rel=1e-5)

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from fleetwatch import schema
+from fleetwatch.plans import loading
+from fleetwatch.plans.context import fleet
 from fleetwatch.sinks import folders, loaders
 from fleetwatch.sources.sensor_log import parse_sensor_log
 from tests.helpers import log_lines_df, reading, readings_df
@@ -151,3 +153,60 @@ def test_jdbc_round_trip(spark):
     assert back.rdd.getNumPartitions() == 3
     cols = stored.columns
     assert sorted(map(tuple, back.select(*cols).collect())) == sorted(map(tuple, stored.collect()))
+
+
+def test_detection_run_completes_what_the_table_holds(spark, scratch):
+    detected = [(1, 1, 5, "sensor_2", "LOW"), (2, 1, 6, "sensor_2", "HIGH")]
+    alerts = spark.createDataFrame(detected, schema.ALERTS_SCHEMA)
+    for held in ([], detected[:1], detected):
+        target = f"{scratch}/held-{len(held)}"
+        if held:
+            folders.publish(spark.createDataFrame(held, schema.ALERTS_SCHEMA), target, "earlier")
+        for run in ("first", "first", "second"):
+            out = loaders.restart_detection_run(alerts, target, f"{scratch}/state-{len(held)}", run)
+            assert sorted(map(tuple, out.collect())) == detected
+
+
+def test_writers_check_their_own_target(spark, scratch):
+    stored = readings_df(spark, [reading(1, 1)])
+    engines = _engines(spark, [(6, "FD001", None, None)])
+    targets = loaders.LoadTargets(*(f"{scratch}/{part}" for part in "reqs"))
+    assert loaders.load_sensor_log(_log(spark), stored, engines, targets, "one").count() == 3
+    before = _snapshot(spark, targets)
+    assert loaders.load_sensor_log(_log(spark), stored, engines, targets, "two").count() == 0
+    assert _snapshot(spark, targets)[:2] == before[:2]
+
+    incoming = loaders.engine_dimension(stored)
+    assert loaders.insert_new_engines(incoming, engines, f"{scratch}/e2", "one").count() == 1
+    assert loaders.insert_new_engines(incoming, engines, f"{scratch}/e2", "two").count() == 0
+
+    batch = spark.createDataFrame([tuple(reading(7, 1))[:26]], schema.PARSED_LOG_SCHEMA)
+    statuses = [loaders.append_readings(batch, stored, f"{scratch}/r2", run).first().status for run in ("one", "two")]
+    assert statuses == ["written", "conflict"]
+
+
+def test_log_load_resumes_and_takes_new_files(spark, data_dir, scratch):
+    tables = f"{scratch}/tables"
+    for name in ("readings", "engines", "log_lines"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    loading.restart_log_load(spark, tables, stop_after="engines", root=f"{scratch}/a")
+    resumed = loading.restart_log_load(spark, tables, root=f"{scratch}/a").count()
+    assert resumed == loading.restart_log_load(spark, tables, root=f"{scratch}/b").count() > 0
+    line = " ".join(["987654", "1", *["1.0"] * 24])
+    log_lines_df(spark, [line]).write.mode("append").parquet(f"{tables}/log_lines.parquet")
+    new = loading.restart_log_load(spark, tables, root=f"{scratch}/a")
+    assert [(r.unit_id, r.cycle) for r in new.collect()] == [(987654, 1)]
+    assert loading.stored_folder(spark, f"{scratch}/a/readings", "readings").count() == resumed + 1
+
+
+def test_derived_tables_follow_new_deliveries(spark, scratch):
+    readings_df(spark, [reading(1, 1)]).write.parquet(f"{scratch}/readings.parquet")
+    assert fleet(spark, scratch).clean.count() == 1
+    readings_df(spark, [reading(1, 2)]).write.mode("append").parquet(f"{scratch}/readings.parquet")
+    assert fleet(spark, scratch).clean.count() == 2
+
+
+def test_line_terminators_are_not_white_space(spark):
+    lines = [" ".join(["1", "1", *["1.0"] * 23, "1.0" + end]) for end in ("\u0085", "\u2028", "\u2029", "", "\r")]
+    rejected = loaders.quarantine_bad_lines(log_lines_df(spark, lines), readings_df(spark, [reading(5, 5)])).collect()
+    assert sorted(r.line_id for r in rejected if r.reason == "bad_value") == [1, 2, 3]

@@ -1,6 +1,6 @@
 """Streaming jobs: any split into micro-batches and any restart give the batch result."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetwatch import schema
 from fleetwatch.operators.clean import upsert_corrected_readings
 from fleetwatch.sinks import folders
-from fleetwatch.streaming import feeds
-from tests.helpers import BASE_TIME, log_lines_df, reading, readings_df
+from fleetwatch.streaming import feeds, jobs
+from tests.helpers import log_lines_df, reading, readings_df
 
 
 def _feed_rows():
@@ -101,21 +101,52 @@ def test_last_seen_stateful(spark, scratch):
     assert got == want
 
 
-def test_ingest_first_line_wins(spark, scratch):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_ingest_first_received_line_wins(spark, scratch, backwards):
     line = "{u} {c} 0.0 0.0 {v} " + " ".join(["1.0"] * 21)
     lines = [line.format(u=9, c=1, v=1.0), line.format(u=9, c=2, v=1.0), "bad", line.format(u=9, c=1, v=2.0), line.format(u=1, c=1, v=3.0)]
-    ll = log_lines_df(spark, lines)
-    land = f"{scratch}/land"
-    for i, row in enumerate(ll.collect()):
-        spark.createDataFrame([tuple(row)], schema.LOG_LINES_SCHEMA).coalesce(1).write.parquet(f"{land}/f{i}")
+    rows = log_lines_df(spark, lines).collect()
     stored_keys = spark.createDataFrame([(1, 1)], "unit_id BIGINT, cycle INT")
-    src = spark.readStream.schema(schema.LOG_LINES_SCHEMA).option("maxFilesPerTrigger", 2).option("recursiveFileLookup", "true").parquet(land)
-    feeds.run_available(src, feeds.ingest_log_lines_batch(stored_keys, f"{scratch}/r", f"{scratch}/q"), f"{scratch}/ckpt")
-    got = {(r.unit_id, r.cycle): r.setting_3 for r in folders.read_folder(spark, f"{scratch}/r", schema.PARSED_LOG_SCHEMA).collect()}
+    handler = feeds.ingest_log_lines_batch(stored_keys, f"{scratch}/r", f"{scratch}/q")
+    for i, row in enumerate(reversed(rows) if backwards else rows):
+        spark.createDataFrame([tuple(row)], schema.LOG_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/log_lines.parquet")
+        if i % 2:
+            feeds.run_available(feeds.stream_source(spark, scratch, "log_lines", schema.LOG_LINES_SCHEMA), handler, f"{scratch}/ckpt")
+    feeds.run_available(feeds.stream_source(spark, scratch, "log_lines", schema.LOG_LINES_SCHEMA), handler, f"{scratch}/ckpt")
+    got = {(r.unit_id, r.cycle): r.setting_3 for r in feeds.ingested_readings(spark, f"{scratch}/r").collect()}
     assert got == {(9, 1): 1.0, (9, 2): 1.0}
+    assert [(r.line_id, r.reason) for r in feeds.superseded_lines(spark, f"{scratch}/r").collect()] == [(4, "superseded")]
     reasons = sorted(r.reason for r in folders.read_folder(spark, f"{scratch}/q", "line_id BIGINT, source_file STRING, line_no INT, reason STRING").collect())
-    assert reasons == ["existing_key", "existing_key", "too_few_fields"]
-    assert BASE_TIME is not None
+    assert reasons == ["existing_key", "too_few_fields"]
+
+
+JOBS = ["stream_ingest_log_lines", "stream_upsert_readings", "stream_hourly_sensor_stats", "stream_late_rows", "stream_causal_alerts", "stream_unit_last_seen", "stream_alert_counts"]
+
+
+def test_jobs_read_whole_tables(spark, data_dir, scratch):
+    """The same rows whether a table is one file or a folder of files beside a table of a similar name."""
+    single = f"{data_dir}/sf0.001"
+    for name in ("readings", "log_lines"):
+        table = spark.read.parquet(f"{single}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        table.limit(5).write.parquet(f"{scratch}/{name}.parquet_old")
+    for job in JOBS:
+        rows = [sorted(str([round(x, 6) if isinstance(x, float) else x for x in r]) for r in getattr(jobs, job)(spark, d).collect()) for d in (single, scratch)]
+        assert rows[0] and rows[0] == rows[1], job
+
+
+def test_hours_do_not_depend_on_the_time_zone(spark, scratch):
+    # The clocks of New York skip 02:15 on this day.
+    skipped = datetime(2026, 3, 8, 2, 15, 30, 250_000)
+    rows = [reading(1, 1, recorded=skipped)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        feeds.hourly_stats_batch(f"{scratch}/p", f"{scratch}/late")(readings_df(spark, rows), 0)
+        starts = {r.window_start for r in feeds.hourly_stats(spark, f"{scratch}/p").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert starts == {datetime(2026, 3, 8, 2)}
 
 
 def test_compaction_keeps_the_result(spark, scratch):
