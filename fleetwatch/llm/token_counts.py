@@ -38,55 +38,63 @@ class PrefixTrie(dict):
     each UTF-8 byte. Of equally good ways the one with fewer tokens counts.
     """
 
-    def __init__(self, pieces: Mapping[str, float], max_nodes: int = 400_000) -> None:
+    def __init__(self, pieces: Mapping[str, float], max_nodes: int = 1_000_000) -> None:
         super().__init__()
         self.pieces = pieces
         self.max_nodes = max_nodes
         self.byte_score = min(pieces.values(), default=0.0) - 10.0
         endings: dict[str, set[int]] = {}
         for piece in pieces:
-            endings.setdefault(piece[-1], set()).add(len(piece))
-        #: Lengths of the pieces that end in a character.
-        self.endings = {char: sorted(lengths) for char, lengths in endings.items()}
+            if len(piece) > 1:
+                endings.setdefault(piece[-2:], set()).add(len(piece))
+        #: Lengths of the longer pieces by their last two characters.
+        self.endings = {ending: sorted(lengths) for ending, lengths in endings.items()}
         self._clear()
 
     def _clear(self) -> None:
         self.clear()
-        self.children: list[dict[str, int] | None] = [None]
-        self.best: list[tuple[float, int]] = [(0.0, 0)]
+        self.nodes: dict[tuple[int, str], int] = {}
+        self.scores = [0.0]
+        self.tokens = [0]
 
     def __missing__(self, word: str) -> int:
-        if len(self.children) > self.max_nodes:
+        if len(self.scores) > self.max_nodes:
             self._clear()  # bounds memory; counts stay the same
         marked = SPACE + word
-        path = [0]
+        nodes, node, path = self.nodes, 0, [0]
         for end, char in enumerate(marked, 1):
-            below = self.children[path[-1]]
-            if below is None:
-                below = self.children[path[-1]] = {}
-            node = below.get(char)
+            step = node, char
+            node = nodes.get(step)
             if node is None:
-                node = below[char] = len(self.children)
-                self.children.append(None)
-                self.best.append(self._forward(marked, end, path))
+                node = nodes[step] = len(self.scores)
+                self._forward(marked, end, path)
             path.append(node)
-        self[word] = count = -self.best[path[-1]][1]
+        self[word] = count = self.tokens[node]
         return count
 
-    def _forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
-        """The best (score, minus tokens) over the last piece of ``word[:end]``."""
+    def _forward(self, word: str, end: int, path: list[int]) -> None:
+        """Appends the best score and count over the last piece of ``word[:end]``."""
+        scores, tokens, pieces = self.scores, self.tokens, self.pieces
         char = word[end - 1]
-        n_bytes = len(char.encode())
-        score, tokens = self.best[path[end - 1]]
-        found = (score + n_bytes * self.byte_score, tokens - n_bytes)
-        for length in self.endings.get(char, ()):
-            if length > end:
-                break
-            piece = self.pieces.get(word[end - length : end])
-            if piece is not None:
-                score, tokens = self.best[path[end - length]]
-                found = max(found, (score + piece, tokens - 1))
-        return found
+        before = path[end - 1]
+        single = pieces.get(char)
+        if single is None:
+            n_bytes = len(char.encode())
+            best, count = scores[before] + n_bytes * self.byte_score, tokens[before] + n_bytes
+        else:
+            best, count = scores[before] + single, tokens[before] + 1
+        if end > 1:
+            for length in self.endings.get(word[end - 2 : end], ()):
+                if length > end:
+                    break
+                piece = pieces.get(word[end - length : end])
+                if piece is not None:
+                    before = path[end - length]
+                    score = scores[before] + piece
+                    if score > best or (score == best and tokens[before] < count - 1):
+                        best, count = score, tokens[before] + 1
+        scores.append(best)
+        tokens.append(count)
 
 
 def token_counts(
