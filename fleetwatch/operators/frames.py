@@ -13,8 +13,8 @@ def with_constant_key(df: DataFrame) -> DataFrame:
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Adds the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side is broadcast (its size is one row by construction) and
-    matched by an equality on a constant key, so no pairs are formed.
+    The one-row side is broadcast: its size is one row by construction. Spark
+    may plan this as a nested loop, which here visits every row once.
     """
     return with_constant_key(df).join(F.broadcast(with_constant_key(one_row)), "_one").drop("_one")
 
