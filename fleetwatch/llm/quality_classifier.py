@@ -19,9 +19,9 @@ SAMPLE_ROWS = 8_000
 #: Confident documents that each view passes to the other in a round, at most, for either answer.
 EXCHANGED = 500
 ROUNDS = 2
-STEM_BYTES = 4  # words count by their beginnings, which inflected and compound forms share
+STEM_BYTES = (4, 6, 8)  # words count by their beginnings, which inflected and compound forms share
 LEAST_Z = 4.0  # stems that tell good from bad documents by fewer standard errors have no weight
-LEAST_GOOD = 0.4  # probability from which a document is kept
+LEAST_GOOD = 0.5  # probability from which a document is kept
 HELD_OUT = 0.2  # part of the labelled sample that calibrates the views
 
 _CAPITALS = bytes(range(65, 91))
@@ -31,7 +31,7 @@ _REST = bytes([9, 10, 11, 12, 13, 32, *b".,", *range(128, 256)])
 
 
 def stems(words: set[bytes]) -> set[bytes]:
-    return {w[:STEM_BYTES] for w in words}
+    return {w[:n] for n in STEM_BYTES for w in words}
 
 
 def page_traits(text: bytes, n_words: int, n_distinct: int, lang: str | None, source: str | None) -> dict[str, float]:
@@ -152,18 +152,28 @@ def _standard_errors(codes: np.ndarray, answer: np.ndarray, n: int, target: np.n
     return (in_good / max(1, good) - (both - in_good) / max(1, docs - good)) / np.maximum(spread, 1e-9)
 
 
+def _log_ratios(codes: np.ndarray, answer: np.ndarray, n: int, target: np.ndarray) -> np.ndarray:
+    """The size of each stem's log ratio between its shares of good and of bad documents."""
+    good, bad = target.sum(), len(target) - target.sum()
+    in_good = np.bincount(codes, answer, n)
+    in_bad = np.bincount(codes, minlength=n) - in_good
+    return np.abs(np.log((in_good + 1) / (good + 2)) - np.log((in_bad + 1) / (bad + 2)))
+
+
 def _fit_words(examples: list[Examples]) -> LinearView:
+    """Stems enter by their log ratios, so one that only bad documents hold outweighs many common ones."""
     words = pa.chunked_array([e.words.flatten() for e in examples], pa.binary()).combine_chunks().dictionary_encode()
     lengths = np.concatenate([pc.list_value_length(e.words).to_numpy(zero_copy_only=False) for e in examples]).astype(int)
     target = np.concatenate([e.target for e in examples])
     rows = np.repeat(np.arange(len(target)), lengths)
     codes = words.indices.to_numpy()
     telling = np.abs(_standard_errors(codes, target[rows], len(words.dictionary), target)) >= LEAST_Z
+    ratios = _log_ratios(codes, target[rows], len(words.dictionary), target)
     column = np.cumsum(telling) - 1
     kept = telling[codes]
     names = words.dictionary.filter(pa.array(telling)).to_pylist()
-    w, bias = _fit(rows[kept], column[codes[kept]], np.ones(kept.sum()), target, len(names), decay=0.01)
-    return LinearView({n: float(x) for n, x in zip(names, w) if abs(x) > 1e-3}, bias)
+    w, bias = _fit(rows[kept], column[codes[kept]], ratios[codes[kept]], target, len(names), decay=0.01)
+    return LinearView({n: float(x) for n, x in zip(names, w * ratios[telling]) if abs(x) > 1e-3}, bias)
 
 
 def _fit_page(examples: list[Examples]) -> LinearView:
