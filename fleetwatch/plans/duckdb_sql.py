@@ -561,3 +561,37 @@ SELECT p.sensor_name, p.alerts, p.near AS alerts_within_horizon,
        (p.near / p.alerts) / NULLIF(b.near / b.readings, 0) AS lift
 FROM per_sensor p, base b"""
 )
+
+FLEET_SURVIVAL_CURVE_SQL = with_clean(
+    """, reg AS (
+  SELECT unit_id, min(dataset) AS dataset FROM engines e
+  WHERE registered_at = (SELECT max(registered_at) FROM engines l WHERE l.unit_id = e.unit_id)
+  GROUP BY unit_id
+), lives AS (
+  SELECT CASE WHEN r.unit_id IS NULL THEN 'UNREGISTERED' ELSE coalesce(upper(trim(r.dataset)), 'UNKNOWN') END AS dataset, life
+  FROM (SELECT unit_id, max(cycle) AS life FROM clean GROUP BY unit_id) u LEFT JOIN reg r USING (unit_id)
+)
+SELECT a.dataset, a.life AS cycle,
+       count(*) FILTER (WHERE b.life >= a.life) AS at_risk,
+       count(*) FILTER (WHERE b.life = a.life) AS failures,
+       count(*) FILTER (WHERE b.life > a.life) / count(*) AS survival,
+       median(b.life - a.life) FILTER (WHERE b.life > a.life) AS median_remaining
+FROM (SELECT DISTINCT dataset, life FROM lives) a JOIN lives b ON a.dataset = b.dataset
+GROUP BY a.dataset, a.life"""
+)
+
+RECONCILE_LOG_WITH_READINGS_SQL = "WITH " + LOG_CTES + ", " + CLEAN_READINGS_CTE + "\n" + " UNION ALL ".join(
+    f"""SELECT line_id, p.unit_id, p.cycle, '{c}' AS column_name, c.{c} AS stored_value,
+       CASE WHEN isfinite(p.{c}) THEN p.{c} END AS logged_value
+FROM parsed p JOIN clean c ON p.unit_id = c.unit_id AND p.cycle = c.cycle
+WHERE c.{c} IS DISTINCT FROM CASE WHEN isfinite(p.{c}) THEN p.{c} END"""
+    for c in [f"setting_{i}" for i in range(1, 4)] + [f"sensor_{i}" for i in range(1, 22)]
+)
+
+REFRESH_ALERTS_SQL = f"""SELECT unit_id, cycle, sensor_name,
+       CASE WHEN o.severity IS NULL THEN 'added' WHEN n.severity IS NULL THEN 'withdrawn' ELSE 'regraded' END AS change,
+       o.severity AS old_severity, n.severity AS new_severity
+FROM (WITH seen AS (SELECT * FROM readings WHERE ingested_at <= TIMESTAMP '2026-12-01 00:00:00'),
+      {DETECTION_CTES.replace("FROM readings", "FROM seen")} SELECT * FROM alerts) o
+FULL JOIN ({with_detection("SELECT * FROM alerts")}) n USING (unit_id, cycle, sensor_name)
+WHERE o.severity IS DISTINCT FROM n.severity"""
