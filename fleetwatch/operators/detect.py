@@ -168,13 +168,15 @@ def threshold_sweep(scored: DataFrame, sensors: list[str], thresholds=SWEEP_THRE
     """Flagged values, anomalous readings and alerted units at each threshold.
 
     Counted per unit first (a partial aggregate), then over the units, so the
-    distinct-unit counts need no distinct aggregation.
+    distinct-unit counts need no distinct aggregation. The grouping key is the
+    unit as text: grouped by the very key that the scores were joined on, the
+    join's partitions would be kept, and a hot unit could not be split.
     """
     per_unit = []
     for i, t in enumerate(thresholds):
         n = flagged_count(sensors, t) if sensors else F.lit(0)
         per_unit += [F.sum(n).cast("long").alias(f"v{i}"), F.count_if(n > 0).cast("long").alias(f"r{i}")]
-    units = scored.groupBy("unit_id").agg(*per_unit)
+    units = scored.groupBy(F.col("unit_id").cast("string").alias("unit")).agg(*per_unit)
     totals = []
     for i, _ in enumerate(thresholds):
         totals += [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch import schema
 from fleetwatch.functions import sample_stddev, zero_safe_z
-from fleetwatch.operators.clean import with_rul
+from fleetwatch.operators.clean import unit_last_cycle, with_rul
 
 
 def _check_sensor(sensor: str) -> None:
@@ -56,13 +56,16 @@ def unit_alert_detail(alerts: DataFrame, unit: int = 1) -> DataFrame:
     )
 
 
-def preview_readings(labelled: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` clean readings by unit and cycle, with ``rul`` (a top-k)."""
-    return (
-        labelled.select("unit_id", "cycle", *schema.MEASURES, "rul")
-        .orderBy("unit_id", "cycle")
-        .limit(n)
-    )
+def preview_readings(clean: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` clean readings by unit and cycle, with ``rul`` (a top-k).
+
+    The rows are taken first, so remaining life is worked out for their units only.
+    """
+    first = clean.select("unit_id", "cycle", *schema.MEASURES).orderBy("unit_id", "cycle").limit(n)
+    # Both broadcast sides hold at most n rows.
+    last = unit_last_cycle(clean.join(F.broadcast(first.select("unit_id")), "unit_id", "left_semi"))
+    rul = (F.col("last_cycle") - F.col("cycle")).cast("int").alias("rul")
+    return first.join(F.broadcast(last), "unit_id").select(*first.columns, rul).orderBy("unit_id", "cycle")
 
 
 def unit_drilldown(

@@ -107,7 +107,7 @@ def unit_alert_detail(spark: SparkSession, tables_dir: str, unit: int = 1) -> Da
 
 
 def preview_readings(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return drilldown.preview_readings(fleet(spark, tables_dir).labelled, n)
+    return drilldown.preview_readings(fleet(spark, tables_dir).clean, n)
 
 
 def unit_drilldown(spark: SparkSession, tables_dir: str, unit: int = 1, sensor: str = "sensor_2") -> DataFrame:
