@@ -36,7 +36,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and tokens of every document."""
-    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), token_counts.load_pieces())
+    docs = read_table(spark, tables_dir, "documents")
+    return token_counts.token_counts(docs, token_counts.piece_scores(docs))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,29 +4,72 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # marks the start of a word in the vocabulary
+MAX_WORDS = 250_000  # distinct words that a task holds before it cuts them into pieces
 
 
-def load_pieces(model_file: str | None = None) -> dict[str, float]:
-    """Pieces of a sentencepiece vocabulary with their unigram log scores.
+def load_vocabulary(model_file: str | None = None) -> sentencepiece.SentencePieceProcessor:
+    """A sentencepiece vocabulary, by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
 
-    Pieces are stored by falling frequency. A merge vocabulary stores ranks in
-    place of scores; by Zipf's law a piece's probability falls as one over its
-    rank. ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that
-    the environment variable TOKENIZER_DIR names.
+def _piece_counts(docs: DataFrame, vocabulary: sentencepiece.SentencePieceProcessor, text_col: str) -> dict[int, int]:
+    """How often each piece, by its id, occurs in the texts as the vocabulary itself cuts them.
+
+    Each task cuts a distinct word once for all its occurrences and passes on
+    one row for each piece.
     """
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    n_pieces = vocabulary.get_piece_size()
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.serialized_model_proto())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        totals = np.zeros(n_pieces, np.int64)
+        words: Counter[str] = Counter()
+
+        def cut() -> None:
+            cuts = model.encode(list(words), num_threads=1)
+            times = np.repeat(np.fromiter(words.values(), np.int64), [len(c) for c in cuts])
+            np.add.at(totals, np.fromiter(chain.from_iterable(cuts), np.int64), times)
+            words.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                words.update((text.as_py() or "").split())
+                if len(words) > MAX_WORDS:
+                    cut()
+        cut()
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["piece", "n"])
+
+    counts = docs.select(F.col(text_col)).mapInArrow(scan, "piece long, n long")
+    return {r.piece: r.n for r in counts.groupBy("piece").agg(F.sum("n").alias("n")).collect()}
+
+
+def piece_scores(docs: DataFrame, model_file: str | None = None, text_col: str = "text") -> dict[str, float]:
+    """Pieces of a sentencepiece vocabulary with their unigram log probabilities in the texts of ``docs``.
+
+    A merge vocabulary stores no probabilities, so they are estimated from how
+    often each piece occurs in all texts. Every piece counts once more than it
+    occurs, which leaves unseen ones possible; the probabilities sum to 1.
+    """
+    model = load_vocabulary(model_file)
     ids = range(model.get_piece_size())
     usual = [i for i in ids if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
-    return {model.id_to_piece(i): -math.log(rank) for rank, i in enumerate(usual, 2)}
+    counts = _piece_counts(docs, model, text_col)
+    total = sum(counts.get(i, 0) + 1 for i in usual)
+    return {model.id_to_piece(i): math.log((counts.get(i, 0) + 1) / total) for i in usual}
 
 
 class PrefixTrie(dict):

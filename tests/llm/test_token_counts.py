@@ -1,6 +1,7 @@
+import math
 import random
 
-from fleetwatch.llm.token_counts import PrefixTrie, load_pieces, token_counts
+from fleetwatch.llm.token_counts import PrefixTrie, piece_scores, token_counts
 
 PIECES = {"▁": -2.0, "a": -1.5, "b": -2.5, "ab": -2.0, "▁a": -1.0, "ba": -2.2, "abab": -4.0, "▁ab": -3.0}
 
@@ -39,7 +40,25 @@ def test_counts_of_documents(spark):
     }
 
 
-def test_stored_vocabulary():
-    pieces = load_pieces()
+def test_stored_vocabulary(spark):
+    texts = ["the water and the land are wide", None, "", "der Fluss 漢\U0001f600", "the water"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    pieces = piece_scores(docs)
     assert len(pieces) > 30_000
-    assert PrefixTrie(pieces)["the"] == 1
+    assert math.isclose(sum(map(math.exp, pieces.values())), 1)
+    assert math.isclose(pieces["▁the"] - pieces["▁are"], math.log(4 / 2))
+    assert piece_scores(docs.repartition(3)) == pieces
+    trie = PrefixTrie(pieces)
+    assert [trie[w] for w in ("the", "are", "der", "water")] == [1, 1, 1, 1]
+
+
+def test_scores_without_texts_are_equal(spark):
+    pieces = piece_scores(spark.createDataFrame([], "text string"))
+    assert len(set(pieces.values())) == 1
+
+
+def test_words_are_cut_in_bounded_portions(spark, monkeypatch):
+    docs = spark.createDataFrame([("the water of the sea",), ("the sea",)], "text string").coalesce(1)
+    whole = piece_scores(docs)
+    monkeypatch.setattr("fleetwatch.llm.token_counts.MAX_WORDS", 1)
+    assert piece_scores(docs) == whole
