@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm import decontamination, mixing, quality_classifier, quality_rules, sharding, simhash, token_counts
 from fleetwatch.sources.tables import read_table
+from fleetwatch.workspace import materialize
 
 N_SHARDS = 24
-RULE_POLICY = "v1"
+RULE_POLICY = "v2"
 
 #: Kinds of sites by source, and the share of the mixture that each branch should have among its siblings.
 REFERENCE = [f"src{i}" for i in range(1, 10)]
@@ -75,6 +76,12 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rule_ablations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each policy and rule: how many documents fail it, and how many fail it alone."""
+    ledger = materialize(quality_rules.rule_ledger(read_table(spark, tables_dir, "documents")), "rule-ledger")
+    return quality_rules.ablations(ledger)
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.shard_manifest(read_table(spark, tables_dir, "documents"), N_SHARDS)

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from fleetwatch.llm.queries import document_rules, rule_ablations
 from fleetwatch.llm.quality_rules import POLICIES, RULES, ablations, fails, rule_ledger
 
 
@@ -50,3 +51,19 @@ def test_policies_and_ablations(spark):
     assert rows["v1", "many_symbols"] == (1, 1)
     assert set(rows) == {(p, rule) for p, rules in POLICIES.items() for rule in rules}
     assert set(RULES) == set(POLICIES["v2"])
+
+
+def test_jobs_apply_every_rule(spark, scratch):
+    fine = [f"w{i}" for i in range(60)]
+    texts = {
+        "fine": " ".join(fine),
+        "repeated_lines": "\n".join(fine + ["again"] * 2 + ["x", "x", "y", "y"] * 10),
+        "odd_word_length": " ".join(w * 8 for w in fine),
+        "shouting": " ".join(f"LOUD{i}" for i in range(60)),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = document_rules(spark, scratch).where("not base_failed").collect()
+    assert {r.doc_id: r.kept for r in rows} == {name: name == "fine" for name in texts}
+    alone = {r.rule: r.n_failed_alone for r in rule_ablations(spark, scratch).where("policy = 'v2'").collect()}
+    assert alone == {rule: int(rule in texts) for rule in RULES}
