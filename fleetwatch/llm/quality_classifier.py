@@ -198,11 +198,11 @@ def _part(examples: Examples, mask: np.ndarray) -> Examples:
     return Examples([examples.ids[i] for i in keep], examples.target[keep], examples.words.take(pa.array(keep)), [examples.traits[i] for i in keep])
 
 
-def _confident(docs: DataFrame, known: DataFrame, model: QualityModel, exchanged: int) -> tuple[DataFrame, DataFrame]:
+def _confident(docs: DataFrame, known: DataFrame, passed: list[DataFrame], model: QualityModel, exchanged: int) -> list[DataFrame]:
     """Unlabelled documents about which one view is surest and the other does not disagree.
 
     Every unlabelled document is scored. Returns what the word view and what
-    the page view teach.
+    the page view teach beyond what they ``passed`` on before.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -216,11 +216,13 @@ def _confident(docs: DataFrame, known: DataFrame, model: QualityModel, exchanged
     scored = docs.select("doc_id", "text", "lang", "source").mapInArrow(scan, f"doc_id {kind}, words double, page double")
     scored = materialize(scored.join(known, "doc_id", "left_anti").where("doc_id is not null"), "quality-scores")
     taught = []
-    for view, other in (("words", "page"), ("page", "words")):
-        good = scored.where((F.col(view) > 1) & (F.col(other) > -1)).orderBy(F.desc(view), "doc_id").limit(exchanged)
-        bad = scored.where((F.col(view) < -1) & (F.col(other) < 1)).orderBy(view, "doc_id").limit(exchanged)
-        taught.append(good.select("doc_id", F.lit(1.0).alias("good")).unionByName(bad.select("doc_id", F.lit(0.0).alias("good"))))
-    return taught[0], taught[1]
+    for view, other, earlier in (("words", "page", passed[0]), ("page", "words", passed[1])):
+        new = scored.join(earlier, "doc_id", "left_anti")
+        good = new.where((F.col(view) > 1) & (F.col(other) > -1)).orderBy(F.desc(view), "doc_id").limit(exchanged)
+        bad = new.where((F.col(view) < -1) & (F.col(other) < 1)).orderBy(view, "doc_id").limit(exchanged)
+        answers = good.select("doc_id", F.lit(1.0).alias("good")).unionByName(bad.select("doc_id", F.lit(0.0).alias("good")))
+        taught.append(materialize(answers, "quality-answers"))
+    return taught
 
 
 def train(
@@ -233,7 +235,7 @@ def train(
     ``toxic`` counts as 0, and of contradicting labels the bad one holds. At
     most ``sample_rows`` labelled documents are read, chosen by hash. In each
     round every unlabelled document is scored, and each view passes its
-    surest answers to the other. Labelled documents held out from both views
+    surest new answers to the other, which keeps those of earlier rounds. Labelled documents held out from both views
     then weigh the views against each other.
 
     Returns None if the labels name no good or no bad document.
@@ -253,9 +255,12 @@ def train(
     from_words: list[Examples] = []
     from_page: list[Examples] = []
     model = QualityModel(_fit_words([own]), _fit_page([own]))
+    passed = [sample.limit(0), sample.limit(0)]
     for _ in range(rounds):
-        by_words, by_page = _confident(docs, known, model, exchanged)
-        from_words, from_page = [_features(docs, by_words)], [_features(docs, by_page)]
+        by_words, by_page = _confident(docs, known, passed, model, exchanged)
+        passed = [passed[0].unionByName(by_words), passed[1].unionByName(by_page)]
+        from_words.append(_features(docs, by_words))
+        from_page.append(_features(docs, by_page))
         model = QualityModel(_fit_words([own, *from_page]), _fit_page([own, *from_words]))
     if len(check.ids):
         scores = _view_scores(model, check)

@@ -1,5 +1,6 @@
 import random
 
+from fleetwatch.llm import quality_classifier
 from fleetwatch.llm.quality_classifier import drop_rejected, train, with_quality
 
 DOCS = "doc_id long, text string, lang string, source string, p_good string"
@@ -31,6 +32,21 @@ def test_held_out_accuracy(spark):
     assert sum(right) > 0.95 * len(right)
 
 
+def test_answers_of_earlier_rounds_are_kept(spark, monkeypatch):
+    docs, labels = corpus(900, 4)
+    learned, fit = [], quality_classifier._fit_words
+
+    def record(examples):
+        learned.append([set(e.ids) for e in examples[1:]])
+        return fit(examples)
+
+    monkeypatch.setattr(quality_classifier, "_fit_words", record)
+    train(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels[:500], LABELS), rounds=2, exchanged=10)
+    first, second = learned[-1]
+    assert learned == [[], [first], [first, second]]
+    assert first and second and not first & second
+
+
 def test_odd_rows_pass_through(spark):
     docs, labels = corpus(300, 2)
     docs += [(None, None, None, None, None), (900, "", "en", None, "x"), (900, "", "en", None, "x"), (901, "wort " * 50_000, "de", "s", "x")]
