@@ -186,6 +186,19 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS, max_run: int = 1024) ->
     return found.where("a <> b").unionByName(_midpoint_links(dense, max_bits))
 
 
+def _members(
+    docs: DataFrame, shingle_words: int, max_bits: int, max_run: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``fp`` of every row, and ``first_id`` and ``component`` of every ``fp``."""
+    prints = materialize(fingerprints(docs, shingle_words, id_col, text_col), "simhash-fingerprints")
+    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    components = connected_components(near_links(first, max_bits, max_run), "a", "b")
+    member = first.join(components.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp")
+    )
+    return prints, materialize(member, "simhash-members")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 4,
@@ -203,13 +216,7 @@ def near_duplicate_groups(
     row but names no group. Other columns are ignored, and an empty table
     gives no rows.
     """
-    prints = materialize(fingerprints(docs, shingle_words, id_col, text_col), "simhash-fingerprints")
-    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(near_links(first, max_bits, max_run), "a", "b")
-    member = first.join(components.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
-    )
-    member = materialize(member, "simhash-members")
+    prints, member = _members(docs, shingle_words, max_bits, max_run, id_col, text_col)
     lowest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = member.join(lowest, "component").select("fp", "component_id")
     return prints.join(groups, "fp").select(
@@ -217,13 +224,36 @@ def near_duplicate_groups(
     )
 
 
+def _with_fingerprint(docs: DataFrame, column: str, shingle_words: int) -> DataFrame:
+    state = docs.withColumn(column, F.lit(0).cast("long"))
+    text = docs.columns.index("text")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [fingerprint(t.as_py() or b"", shingle_words) for t in batch.column(text).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.int64())], batch.schema.names)
+
+    return state.mapInArrow(scan, state.schema)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """Keeps of each group of near duplicates the document with the smallest ``doc_id``.
 
-    All columns of ``docs`` are kept as they are. If rows repeat a ``doc_id``,
-    one of them stays. Rows without a ``doc_id`` name no group and all stay.
+    All columns of ``docs`` are kept as they are. Rows that repeat a ``doc_id``
+    are told apart by their fingerprints, so each group keeps one row of its
+    own. Rows without a ``doc_id`` name no group and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    keepers = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    prints, member = _members(docs, shingle_words, max_bits, 1024, "doc_id", "text")
+    column = "fp"
+    while column in docs.columns:
+        column = f"_{column}"
+    lowest = F.min(F.struct("first_id", "fp")).alias("low")
+    keepers = member.where("first_id is not null").groupBy("component").agg(lowest)
+    keepers = keepers.select(F.col("low.first_id").alias("doc_id"), F.col("low.fp").alias(column))
+    repeated = prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = materialize(repeated, "simhash-repeated-ids")
+    single = docs.join(keepers.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+    several = _with_fingerprint(docs.join(repeated, "doc_id", "left_semi").select(docs.columns), column, shingle_words)
+    several = several.join(keepers, ["doc_id", column], "left_semi").dropDuplicates(["doc_id", column])
+    kept = single.select(docs.columns).unionByName(several.select(docs.columns))
+    return kept.unionByName(docs.where("doc_id is null"))

@@ -78,6 +78,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id or 0 for r in drop_near_duplicates(docs).collect()) == [0, 1, 2]
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(300)) for name in "abc")
+    rows = [(5, a, 1), (5, b, 2), (5, b, 2), (3, c, 3), (5, c, 4), (7, a, 5), (None, a, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fp int")
+    kept = drop_near_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert sorted(r.fp for r in kept.collect()) == [1, 2, 3, 6]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0
