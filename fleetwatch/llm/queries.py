@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import decontamination, mixing, quality_classifier, quality_rules, sharding, simhash, token_counts
+from fleetwatch.llm import (
+    centroids,
+    decontamination,
+    language_id,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    source_audit,
+    token_counts,
+)
 from fleetwatch.sources.tables import read_table
 from fleetwatch.workspace import materialize
 
@@ -85,3 +96,18 @@ def rule_ablations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.shard_manifest(read_table(spark, tables_dir, "documents"), N_SHARDS)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of every source is from the other sources of its language, and by which terms."""
+    return source_audit.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, judged by its text."""
+    return language_id.document_languages(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return centroids.cluster_embeddings(read_table(spark, tables_dir, "embeddings"))
