@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch import schema
@@ -166,10 +166,8 @@ def engine_metadata_conflicts(engines: DataFrame) -> DataFrame:
     )
 
 
-def current_engine_registry(engines: DataFrame) -> DataFrame:
-    """One registration per unit: latest ``registered_at``, then smallest values (NULL last)."""
-    latest = engines.groupBy("unit_id").agg(F.max("registered_at").alias("registered_at"))
-    tied = engines.join(latest, ["unit_id", "registered_at"])
+def registrations(engines: DataFrame) -> DataFrame:
+    """One registration per unit and ``registered_at``; of several, the smallest values (NULL last)."""
     pick = F.min(
         F.struct(
             F.col("dataset").isNull().alias("d0"),
@@ -180,11 +178,47 @@ def current_engine_registry(engines: DataFrame) -> DataFrame:
             F.col("condition").alias("condition"),
         )
     )
-    return tied.groupBy("unit_id", "registered_at").agg(pick.alias("p")).select(
+    return engines.groupBy("unit_id", "registered_at").agg(pick.alias("p")).select(
         "unit_id", "p.dataset", "p.fault_mode", "p.condition", "registered_at"
     )
 
 
+def current_engine_registry(engines: DataFrame) -> DataFrame:
+    """One registration per unit: latest ``registered_at``, then smallest values (NULL last)."""
+    latest = engines.groupBy("unit_id").agg(F.max("registered_at").alias("registered_at"))
+    return registrations(engines.join(latest, ["unit_id", "registered_at"]))
+
+
+def registration_at_reading(clean: DataFrame, engines: DataFrame) -> DataFrame:
+    """Every reading with the registration that its unit had when it was recorded.
+
+    That is the latest one up to ``recorded_at``; without any, its columns are
+    NULL. A registration holds until the unit's next one. Both sides meet by
+    unit and calendar month, so the readings of a unit with a long history are
+    spread out, and each is compared only with the registrations that hold in
+    its month.
+    """
+
+    def month(c: Column) -> Column:
+        return F.year(c) * 12 + F.month(c)
+
+    following = F.lead("registered_at").over(Window.partitionBy("unit_id").orderBy("registered_at"))
+    held = attach_row(
+        registrations(engines).withColumn("until", following), clean.agg(F.max("recorded_at").alias("last"))
+    ).where("registered_at <= last")
+    held = held.withColumn("month", F.explode(F.sequence(month(F.col("registered_at")), month(F.least("until", "last")))))
+    r, h = clean.alias("r"), held.alias("h")
+    in_force = (
+        (F.col("r.unit_id") == F.col("h.unit_id"))
+        & (month(F.col("r.recorded_at")) == F.col("h.month"))
+        & (F.col("r.recorded_at") >= F.col("h.registered_at"))
+        & (F.col("h.until").isNull() | (F.col("r.recorded_at") < F.col("h.until")))
+    )
+    return r.join(h, in_force, "left").select(
+        "r.unit_id", "r.cycle", "h.dataset", "h.fault_mode", "h.condition", "h.registered_at"
+    )
+
+
 def late_readings(readings: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Raw rows that reached the store more than ``max_delay_seconds`` after recording."""
     delay = F.expr("timestampdiff(MICROSECOND, recorded_at, ingested_at)")

@@ -595,3 +595,58 @@ FROM (WITH seen AS (SELECT * FROM readings WHERE ingested_at <= TIMESTAMP '2026-
       {DETECTION_CTES.replace("FROM readings", "FROM seen")} SELECT * FROM alerts) o
 FULL JOIN ({with_detection("SELECT * FROM alerts")}) n USING (unit_id, cycle, sensor_name)
 WHERE o.severity IS DISTINCT FROM n.severity"""
+
+
+REGISTRATION_AT_READING_SQL = with_clean(
+    """SELECT c.unit_id, c.cycle, r.dataset, r.fault_mode, r.condition, r.registered_at
+FROM clean c ASOF LEFT JOIN (
+  SELECT * FROM engines QUALIFY row_number() OVER (PARTITION BY unit_id, registered_at
+         ORDER BY dataset ASC NULLS LAST, fault_mode ASC NULLS LAST, condition ASC NULLS LAST) = 1) r
+ON c.unit_id = r.unit_id AND c.recorded_at >= r.registered_at"""
+)
+
+# Units whose current registration keeps the limits, and the detection over their readings alone.
+STORED_TABLES_CTES = (
+    f"""registry AS ({CURRENT_ENGINE_REGISTRY_SQL}),
+units AS (
+  SELECT * FROM registry WHERE dataset IS NOT NULL AND length(dataset) <= 10
+     AND coalesce(length(fault_mode), 0) <= 50 AND coalesce(length(condition), 0) <= 50
+),
+stored AS (SELECT * FROM readings WHERE unit_id IN (SELECT unit_id FROM units)),
+"""
+    + DETECTION_CTES.replace("FROM readings", "FROM stored")
+)
+
+PUBLISH_CONSTRAINED_TABLES_SQL = f"""WITH {STORED_TABLES_CTES},
+keys AS (SELECT DISTINCT unit_id, cycle FROM readings WHERE cycle IS NOT NULL),
+outcomes AS (
+  SELECT 'engines' AS table_name, 'stored' AS outcome, (SELECT count(*) FROM units) AS row_count
+  UNION ALL SELECT 'engines', 'invalid', (SELECT count(*) FROM registry) - (SELECT count(*) FROM units)
+  UNION ALL SELECT 'engines', 'superseded', (SELECT count(*) FROM engines) - (SELECT count(*) FROM registry)
+  UNION ALL SELECT 'sensor_readings', 'stored', (SELECT count(*) FROM clean)
+  UNION ALL SELECT 'sensor_readings', 'orphan', (SELECT count(*) FROM keys) - (SELECT count(*) FROM clean)
+  UNION ALL SELECT 'sensor_readings', 'invalid', (SELECT count(*) FROM readings WHERE cycle IS NULL)
+  UNION ALL SELECT 'sensor_readings', 'superseded', (SELECT count(cycle) FROM readings) - (SELECT count(*) FROM keys)
+  UNION ALL SELECT 'alerts', 'stored', (SELECT count(*) FROM alerts)
+)
+SELECT * FROM outcomes WHERE row_count > 0"""
+
+RETIRE_DATASET_SQL = f"""WITH {STORED_TABLES_CTES}
+SELECT unit_id, dataset,
+       (SELECT count(*) FROM clean c WHERE c.unit_id = u.unit_id) AS deleted_readings,
+       (SELECT count(*) FROM alerts a WHERE a.unit_id = u.unit_id) AS deleted_alerts
+FROM units u WHERE upper(regexp_replace(dataset, '^\\s+|\\s+$', '', 'g')) = 'FD003'"""
+
+PUBLISH_DASHBOARD_STORE_SQL = with_detection(
+    """SELECT unit_id, sensor_name, cycle, value, severity FROM (
+  SELECT v.*, a.severity,
+         row_number() OVER (i ORDER BY v.cycle) AS earliest, row_number() OVER (i ORDER BY v.cycle DESC) AS latest,
+         row_number() OVER (i ORDER BY v.value, v.cycle) AS least, row_number() OVER (i ORDER BY v.value DESC, v.cycle) AS most
+  FROM (
+    SELECT l.*, (l.cycle - u.first_cycle) * 400 // (u.last_cycle - u.first_cycle + 1) AS place FROM long_values l
+    JOIN (SELECT unit_id, min(cycle) AS first_cycle, max(cycle) AS last_cycle FROM clean GROUP BY unit_id) u USING (unit_id)
+    WHERE value IS NOT NULL AND CAST(split_part(sensor_name, '_', 2) AS INT) IN (2, 3, 4, 7, 8, 9, 11, 12, 13, 14, 15, 17, 20, 21)
+  ) v LEFT JOIN alerts a USING (unit_id, cycle, sensor_name)
+  WINDOW i AS (PARTITION BY v.unit_id, v.sensor_name, v.place)
+) WHERE earliest = 1 OR latest = 1 OR least = 1 OR most = 1 OR severity IS NOT NULL"""
+)

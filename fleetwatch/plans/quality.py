@@ -51,3 +51,8 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cycle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.cycle_gaps(fleet(spark, tables_dir).clean)
+
+
+def registration_at_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = fleet(spark, tables_dir)
+    return quality.registration_at_reading(f.clean, f.engines)
