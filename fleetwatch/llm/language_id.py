@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwatch.workspace import materialize
+
 UNDETERMINED = "und"
 #: Documents of each language to learn from, about.
 LEARN_DOCS = 20_000
@@ -111,10 +113,11 @@ def learn(docs: DataFrame, learn_docs: int = LEARN_DOCS) -> LanguageFilters | No
     """Learns the n-grams of each ``lang`` from the texts of ``docs``.
 
     Rows without text or ``lang`` teach nothing. Of a language with more than
-    ``learn_docs`` documents about that many are read, chosen by hash. An n-gram counts once for each document with it, and enters a language's
+    ``learn_docs`` documents about that many are read, chosen by hash. An
+    n-gram counts once for each document with it, and enters a language's
     filter if its share there is not much smaller than in any other language,
-    so neither foreign passages nor single long texts do harm. Returns None
-    if there is nothing to learn.
+    so neither foreign passages nor single long texts do harm. Returns None if
+    there is nothing to learn.
     """
     usable = docs.where("text is not null and lang is not null")
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
@@ -125,11 +128,13 @@ def learn(docs: DataFrame, learn_docs: int = LEARN_DOCS) -> LanguageFilters | No
     rates = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, learn_docs / r["count"]))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(rates, F.col("lang")) * (1 << 20)
     grams = _gram_counts(usable.where(drawn)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    shares = grams.select("lang", "gram", share.alias("share")).where(F.col("share") >= LEAST_SHARE)
+    grams = materialize(grams, "language-grams")
+    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
+    # One row for each language.
+    shares = grams.join(F.broadcast(totals), "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share"))
     most = F.max("share").over(Window.partitionBy("gram"))
-    members = shares.withColumn("most", most).where(F.col("share") >= LEAST_RATIO * F.col("most"))
-    table = members.select("lang", "gram").toArrow()
+    members = shares.where(F.col("share") >= LEAST_SHARE).withColumn("most", most)
+    table = members.where(F.col("share") >= LEAST_RATIO * F.col("most")).select("lang", "gram").toArrow()
     number = {lang: i for i, lang in enumerate(languages)}
     language = np.array([number[x] for x in table["lang"].to_pylist()], np.int64)
     return LanguageFilters.of(languages, table["gram"].to_numpy(), language)
