@@ -19,7 +19,8 @@ MIN_DOCS = 30  # a term needs so many documents of its language
 TOP_TERMS = 50
 SMOOTHING = 5
 UNIT = 1_000_000_000  # shares of terms are counted in billionths
-BLOCK_TERMS = 16_384
+BLOCK_TERMS = 4_096
+SORTED_TERMS = 1 << 18  # terms that one task sorts
 HELD_TERMS = 300_000  # distinct terms that a task counts before it passes them on
 
 # Terms are runs of letters and non-ASCII characters.
@@ -138,7 +139,10 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
 
 def _pair_differences(ranked: DataFrame, groups: DataFrame, block_terms: int) -> DataFrame:
     profile = F.array_sort(F.collect_list(F.struct("rank", "share"))).alias("profile")
-    numbered = materialize(number_rows(ranked.groupBy("lang", "term").agg(profile), ["lang", "profile", "term"], "number"), "audit-order")
+    profiles = ranked.groupBy("lang", "term").agg(profile)
+    # Spark's driver sees sample rows of every task of this sort, so there are few tasks for a small vocabulary.
+    tasks = 1 + (groups.select("lang", "terms").distinct().agg(F.sum("terms")).first()[0] or 0) // SORTED_TERMS
+    numbered = materialize(number_rows(profiles, ["lang", "profile", "term"], "number", tasks), "audit-order")
     bounds = numbered.groupBy("lang").agg(F.min("number").alias("first"), F.max("number").alias("last"))
     # One row for each language.
     place = F.col("number") - F.col("first")

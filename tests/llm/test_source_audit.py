@@ -37,7 +37,7 @@ def plain(rows, min_docs, top):
     return result
 
 
-@pytest.mark.parametrize("block_terms", [7, 16_384])
+@pytest.mark.parametrize("block_terms", [7, 4_096])
 def test_equals_plain_counting(spark, block_terms):
     rng = random.Random(2)
     words = [f"Wort{chr(97 + i % 26)}{chr(97 + i // 26)}é" for i in range(60)]
