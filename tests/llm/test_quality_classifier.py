@@ -3,7 +3,7 @@ import random
 from fleetwatch.llm import quality_classifier
 from fleetwatch.llm.quality_classifier import drop_rejected, train, with_quality
 
-DOCS = "doc_id long, text string, lang string, source string, p_good string"
+DOCS = "doc_id long, text string, lang string, source string, p_good string, good string"
 LABELS = "doc_id long, quality int, toxic int"
 
 
@@ -18,7 +18,7 @@ def corpus(n, seed):
             words = [w + " ||" for w in words[:5]] * 12
         if kind == "toxic":
             words.insert(rng.randrange(len(words)), rng.choice(["grubbix", "grubbixen"]))
-        docs.append((i, " ".join(words), rng.choice(["en", "de", None]), f"s{i % 3}", "x"))
+        docs.append((i, " ".join(words), rng.choice(["en", "de", None]), f"s{i % 3}", "x", "x"))
         labels.append((i, int(kind != "junk"), int(kind == "toxic")))
     return docs, labels
 
@@ -37,19 +37,19 @@ def test_answers_of_earlier_rounds_are_kept(spark, monkeypatch):
     learned, fit = [], quality_classifier._fit_words
 
     def record(examples):
-        learned.append([set(e.ids) for e in examples[1:]])
+        learned.append({r.doc_id for r in examples.where("weight < 1").collect()})
         return fit(examples)
 
     monkeypatch.setattr(quality_classifier, "_fit_words", record)
     train(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels[:500], LABELS), rounds=2, exchanged=10)
-    first, second = learned[-1]
-    assert learned == [[], [first], [first, second]]
-    assert first and second and not first & second
+    none, first, second = learned
+    assert not none and first and first < second
+    assert second <= {i for i, *_ in labels[500:]}
 
 
 def test_odd_rows_pass_through(spark):
     docs, labels = corpus(300, 2)
-    docs += [(None, None, None, None, None), (900, "", "en", None, "x"), (900, "", "en", None, "x"), (901, "wort " * 50_000, "de", "s", "x")]
+    docs += [(None,) * 6, (900, "", "en", None, "x", "x"), (900, "", "en", None, "x", "x"), (901, "wort " * 50_000, "de", "s", "x", "x")]
     labels += [(None, 1, 0), (900, None, None), (5, 0, 0), (5, 1, None), (10**6, 1, 0)]
     table = spark.createDataFrame(docs, DOCS)
     kept = drop_rejected(table, spark.createDataFrame(labels, LABELS))
