@@ -114,7 +114,7 @@ def mixture(
     spark = docs.sparkSession
     names = [f"_level{i}" for i in range(len(levels))]
     labels = [level.label().alias(n) for level, n in zip(levels, names)]
-    sized = docs.select(F.col(id_col), *labels, (word_count(F.col("text")) if tokens is None else tokens).alias("_tokens"))
+    sized = docs.select(F.col(id_col).alias("id"), *labels, (word_count(F.col("text")) if tokens is None else tokens).alias("_tokens"))
     sized = materialize(sized, "mixture-sizes")
 
     # One row for each leaf of the given tree.
@@ -129,13 +129,15 @@ def mixture(
     schema = ", ".join(f"{n} string" for n in names) + ", _whole int, _rest double"
     plan_rows = F.broadcast(spark.createDataFrame(plan, schema))
 
-    ends = _last_places(sized.join(plan_rows, names).where("_rest > 0"), names, seed, id_col)
+    ends = _last_places(sized.join(plan_rows, names).where("_rest > 0"), names, seed, "id")
     limits = materialize(plan_rows.join(ends, names, "left"), "mixture-plan")
     base = docs.drop("epoch")
-    taken = base.select("*", *labels).join(F.broadcast(limits), names)
-    in_part = _place(seed, F.col("_whole"), id_col) <= F.col("_last")
+    # Packed, the columns of docs may have any names.
+    packed = base.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), *labels)
+    taken = packed.join(F.broadcast(limits), names)
+    in_part = _place(seed, F.col("_whole"), "id") <= F.col("_last")
     epochs = F.col("_whole") + F.when(in_part, 1).otherwise(0)
-    return taken.where(epochs > 0).select(*base.columns, F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
+    return taken.where(epochs > 0).select("doc.*", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
 
 
 def _last_places(rows: DataFrame, names: list[str], seed: int, id_col: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +31,23 @@ def longest_first(parcels: list[tuple[int, int]], n_shards: int) -> dict[int, in
     return placed
 
 
-def with_shard(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def with_shard(
+    docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text", split_groups: bool = False
+) -> DataFrame:
     """Adds ``shard``, 0 to ``n_shards`` - 1, to every row.
 
-    Shards hold nearly equal numbers of bytes. Groups of equal texts (null and
-    empty texts form one) stay in one shard, unless a group is larger than a
-    shard's fair share, as a text that makes up a third of the corpus would
-    be: such a group is split by ``doc_id`` into as few equal pieces as fit.
+    Groups of equal texts (null and empty texts form one) stay in one shard,
+    and shards hold as nearly equal numbers of bytes as that allows. A text
+    that makes up a third of the corpus thus fills one shard with a third of
+    it. With ``split_groups``, a group that is larger than a shard's fair share
+    is split by ``id_col`` into as few equal pieces as fit.
 
     Groups of at least 1/256 of a shard are dealt one by one, and there can be
     no more than 256 of them for each shard. Smaller groups are first bundled
     by hash into as many parcels. The schedule is therefore made over a number
     of parcels that depends on the shards, not on the data. A ``shard`` column
-    of ``docs`` is replaced; an empty table stays empty.
+    of ``docs`` is replaced; repeated rows are equal texts; an empty table
+    stays empty.
     """
     spark = docs.sparkSession
     n_parcels = n_shards * PARTS_PER_SHARD
@@ -52,32 +57,28 @@ def with_shard(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text
     total = groups.agg(F.sum("size")).first()[0] or 0
     large = groups.where(F.col("size") * n_parcels >= total).collect()
     # A group's pieces, each at most a fair share; what exceeds it by a few bytes stays whole.
-    pieces = {r["group"]: -(-r["size"] * n_shards * 10 // (total * 11)) for r in large}
-    bundle = F.pmod("group", F.lit(n_parcels))
+    pieces = {r["group"]: -(-r["size"] * n_shards * 10 // (total * 11)) if split_groups else 1 for r in large}
+    bundle = F.pmod("group", F.lit(n_parcels)).cast("int")
     small = groups.where(F.col("size") * n_parcels < total).groupBy(bundle.alias("bundle")).agg(F.sum("size").alias("size"))
-    parcels = [(r["bundle"], r["size"]) for r in small.collect()]
-    names = {}
+    parcels = [((None, r["bundle"], 0), r["size"]) for r in small.collect()]
     for r in large:
-        for piece in range(pieces[r["group"]]):
-            names[r["group"], piece] = n_parcels + len(names)
-            parcels.append((names[r["group"], piece], r["size"] // pieces[r["group"]]))
-    placed = longest_first(parcels, n_shards)
+        n = pieces[r["group"]]
+        parcels += [((r["group"], None, piece), r["size"] // n) for piece in range(n)]
+    names = [name for name, _ in parcels]
+    placed = longest_first([(i, size) for i, (_, size) in enumerate(parcels)], n_shards)
 
     # Both lookups are bounded by the number of parcels.
-    split = spark.createDataFrame(
-        [(g, n, [placed[names[g, p]] for p in range(n)]) for g, n in pieces.items()],
-        "_group long, _pieces int, _shards array<int>",
-    )
-    bundled = F.lit([placed.get(i, 0) for i in range(n_parcels)]).cast("array<int>")
-    bundled = spark.range(1).select(bundled.alias("_bundles"))
-    bundles = bundled.select(F.posexplode("_bundles").alias("_bundle", "_shard"))
-    keyed = docs.drop("shard").withColumn("_group", group)
-    keyed = keyed.withColumn("_bundle", F.pmod("_group", F.lit(n_parcels)).cast("int"))
-    found = keyed.join(F.broadcast(split), "_group", "left").join(F.broadcast(bundles), "_bundle", "left")
-    piece = F.pmod(F.xxhash64(id_col), F.col("_pieces")).cast("int")
-    return found.withColumn("shard", F.coalesce(F.get("_shards", piece), F.col("_shard"))).drop(
-        "_group", "_bundle", "_pieces", "_shards", "_shard"
-    )
+    columns = dict(zip(("group", "bundle", "piece"), zip(*names))) if names else {"group": [], "bundle": [], "piece": []}
+    kinds = {"group": pa.int64(), "bundle": pa.int32(), "piece": pa.int32()}
+    table = {name: pa.array(columns[name], kind) for name, kind in kinds.items()}
+    plan = spark.createDataFrame(pa.table(table | {"shard": pa.array([placed[i] for i in range(len(names))], pa.int32())}))
+    split = plan.where("group is not null").groupBy("group").agg(F.array_sort(F.collect_list(F.struct("piece", "shard"))).alias("shards"))
+    bundles = plan.where("bundle is not null").select("bundle", "shard")
+    # Packed, the columns of docs may have any names.
+    packed = docs.select(F.struct(*[c for c in docs.columns if c != "shard"]).alias("doc"), F.xxhash64(id_col).alias("id"), group.alias("group"))
+    found = packed.withColumn("bundle", bundle).join(F.broadcast(split), "group", "left").join(F.broadcast(bundles), "bundle", "left")
+    own = F.get("shards", F.pmod("id", F.size("shards")).cast("int"))["shard"]
+    return found.select("doc.*", F.coalesce(own, "shard").alias("shard"))
 
 
 def with_slots(sharded: DataFrame, order: list[str]) -> DataFrame:

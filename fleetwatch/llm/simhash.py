@@ -153,15 +153,11 @@ def _midpoint_links(fps: DataFrame, max_bits: int) -> DataFrame:
     within 2 bits of both. All fingerprints around one such value are
     therefore linked, and a star to the smallest of them holds them together.
     """
-    reach = max_bits // 2
-    ones = [1 << i for i in range(64)]
-    masks = [0, *ones]
-    if reach > 1:
-        masks += [p | q for i, p in enumerate(ones) for q in ones[:i]]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    around = fps.select("fp", F.explode(F.lit(signed).cast("array<long>")).alias("m")).select(
-        "fp", F.col("fp").bitwiseXOR(F.col("m")).alias("mid")
-    )
+    # One bit at most, or two; with both the same it is one.
+    masks = {0: "array(0L)", 2: "transform(sequence(0, 63), i -> shiftleft(1L, i))"}
+    masks[4] = "flatten(transform(sequence(0, 63), i -> transform(sequence(0, i), j -> shiftleft(1L, i) | shiftleft(1L, j))))"
+    bits = F.explode(F.expr(f"array_union(array(0L), {masks[max_bits]})")).alias("m")
+    around = fps.select("fp", bits).select("fp", F.col("fp").bitwiseXOR(F.col("m")).alias("mid"))
     centre = around.groupBy("mid").agg(F.min("fp").alias("b"), F.max("fp").alias("top")).where("b < top")
     return around.join(centre, "mid").where("fp <> b").select(F.col("fp").alias("a"), "b").distinct()
 

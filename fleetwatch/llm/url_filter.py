@@ -105,13 +105,13 @@ def judge_urls(
     decisions = ruled.join(passed_on, "url", "full").select(
         F.col("url").alias("_url"), F.col("rule").alias("_rule"), F.col("verdict").alias("_own"), "alias_blocked"
     )
-    judged = pages.join(decisions, address == F.col("_url"), "left")
+    judged = pages.join(decisions, address == decisions["_url"], "left")
     kept = [pages[c] for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    inherited = F.when(F.col("alias_blocked"), "block").otherwise("allow")
+    inherited = F.when(decisions["alias_blocked"], "block").otherwise("allow")
     return judged.select(
         *kept,
         url_host(address).alias("host"),
         url_path(address).alias("path"),
-        F.col("_rule").alias("rule"),
-        F.coalesce("_own", inherited).alias("verdict"),
+        decisions["_rule"].alias("rule"),
+        F.coalesce(decisions["_own"], inherited).alias("verdict"),
     )

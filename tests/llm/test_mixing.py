@@ -25,13 +25,13 @@ LEVELS = lambda: [Level("lang", F.col("lang"), {"en": 0.75, "de": 0.25}), Level(
 
 @pytest.mark.parametrize("budget", [None, 500, 5000, 100_000])
 def test_mixture_follows_the_plan(spark, budget):
-    rows = [(i, "w " * (i % 7), ["en", "de", "xx"][i % 3], [None, "s"][i % 2], "e") for i in range(600)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, epoch string")
+    rows = [(i, "w " * (i % 7), ["en", "de", "xx"][i % 3], [None, "s"][i % 2], "e", "w") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, epoch string, _whole string")
     got = [(r.doc_id, r.epoch) for r in mixture(docs, LEVELS(), budget).collect()]
     assert len(got) == len(set(got))
     size = {i: i % 7 for i in range(600)}
     supply = {}
-    for i, _, lang, source, _ in rows:
+    for i, _, lang, source, *_ in rows:
         path = ({"en": "en", "de": "de"}.get(lang, "other"), source or "other")
         supply.setdefault(path, []).append(i)
     wanted = leaf_budgets(

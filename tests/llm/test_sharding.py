@@ -22,11 +22,27 @@ def test_manifest(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_group_larger_than_a_shard_is_split(spark):
-    docs = spark.createDataFrame([(i, "same text" if i % 2 else f"text {i}") for i in range(2000)], "doc_id long, text string")
-    loads = {r.shard: r.n for r in with_shard(docs, 6).groupBy("shard").count().withColumnRenamed("count", "n").collect()}
-    assert set(loads) == set(range(6))
-    assert max(loads.values()) < 1.25 * 2000 / 6
+def test_large_groups_stay_whole_unless_split(spark):
+    rows = [(i, "same text" if i % 2 else f"text {i}", i) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, group long")
+    placed = with_shard(docs, 6)
+    assert placed.columns == ["doc_id", "text", "group", "shard"]
+    assert placed.where("text = 'same text'").select("shard").distinct().count() == 1
+    assert placed.where("group = doc_id").select("shard").distinct().count() == 6
+    loads = [r["count"] for r in with_shard(docs, 6, split_groups=True).groupBy("shard").count().collect()]
+    assert len(loads) == 6 and max(loads) < 1.25 * 2000 / 6
+
+
+def test_equals_a_plain_schedule(spark):
+    """Few texts are all dealt one by one: largest group first, each to the least-loaded shard."""
+    rng = random.Random(5)
+    texts = [c * rng.randint(1, 500) for c in "abcdefghijklmnopqrst" for _ in range(1)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 3)], "doc_id long, text string")
+    loads = [0] * 4
+    for size in sorted((3 * (len(t) + 8) for t in texts), reverse=True):
+        loads[loads.index(min(loads))] += size
+    got = shard_manifest(docs, 4).groupBy("shard").sum("size").collect()
+    assert sorted(r[1] for r in got) == sorted(loads)
 
 
 def test_longest_first():

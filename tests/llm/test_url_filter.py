@@ -4,10 +4,10 @@ RULES = [("bad.com", "/", "block"), ("ok.bad.com", "/fine/", "allow"), ("net", "
 
 
 def judge(spark, urls, links):
-    pages = spark.createDataFrame([(i, u, "mine") for i, u in enumerate(urls)], "page_id long, url string, host string")
+    pages = spark.createDataFrame([(i, u, "mine", "mine") for i, u in enumerate(urls)], "page_id long, url string, host string, alias_blocked string")
     edges = spark.createDataFrame(links, "source string, target string")
     rows = judge_urls(pages, edges, RULES).collect()
-    assert len(rows) == len(urls)
+    assert len(rows) == len(urls) and all(r.alias_blocked == "mine" for r in rows)
     return {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows}
 
 
