@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.operators import activity, drilldown, maintenance, reports, trends
+from fleetwatch.operators import activity, drilldown, maintenance, reports, survival, trends
 from fleetwatch.operators.clean import upsert_corrected_readings
 from fleetwatch.operators.detect import detect_alerts
 from fleetwatch.operators.profile import kept_sensors
@@ -21,6 +21,7 @@ from fleetwatch.workspace import fresh_path, materialize
 
 LAST_RUN = "2026-12-01 00:00:00"
 RETIRED = "FD003"
+AS_OF = "2026-07-01 00:00:00"
 
 
 def publish_constrained_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -77,3 +78,16 @@ def daily_unit_sketches(spark: SparkSession, tables_dir: str, store: str | None
         sketches = activity.merged_sketches(read_version(spark, store, version)["sketches"], sketches)
     version = publish_version(spark, store, {"sketches": sketches}, after=version)
     return activity.active_units(read_version(spark, store, version)["sketches"])
+
+
+def censored_life_model(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, store: str | None = None) -> DataFrame:
+    """Predicts how long the units that run at ``as_of`` will last.
+
+    The store gets the model in ``model`` and the errors of its predictions,
+    beside those of a simple guess, in ``errors``.
+    """
+    store = store or fresh_path(spark, "life_model")
+    predicted, errors = survival.censored_life_model(fleet(spark, tables_dir).clean, as_of, f"{store}/model")
+    if errors is not None:
+        errors.write.mode("errorifexists").parquet(f"{store}/errors")
+    return predicted
