@@ -43,10 +43,11 @@ def drift_onsets(
     seq = blocked_sequence(clean.select("unit_id", "cycle", *sensors), ["unit_id"], "cycle", 0, block_rows)
     seq = seq.select("unit_id", "cycle", "_block", *sensors)
     levels = materialize(_early_levels(seq, sensors, baseline), "early_levels")
-    steps = _steps(seq, levels, sensors, slack, cap)
+    bounds = seq.groupBy("unit_id").agg(F.min("_block").alias("first"), F.max("_block").alias("last"))
+    long_units = materialize(bounds.where("first < last").select("unit_id"), "long_units")
 
-    carried = _carried(steps, seq)
-    sums = _running(steps).join(carried, ["unit_id", "sensor_name", "_block"], "left")
+    carried = _carried(_steps(seq.join(long_units, "unit_id", "left_semi"), levels, sensors, slack, cap))
+    sums = _running(_steps(seq, levels, sensors, slack, cap)).join(carried, ["unit_id", "sensor_name", "_block"], "left")
     found = []
     for name in SIGNS:
         offset = F.coalesce(f"{name}_offset", F.lit(0))
@@ -123,16 +124,14 @@ def _running(steps: DataFrame) -> DataFrame:
     return totals.select("*", *lows)
 
 
-def _carried(steps: DataFrame, seq: DataFrame) -> DataFrame:
+def _carried(steps: DataFrame) -> DataFrame:
     """Per later block of a unit and sensor: the total of its earlier blocks, and the lowest one in them.
 
-    Only units that fill more than one block are read for this.
+    ``steps`` need only hold the units that fill more than one block.
     """
-    bounds = seq.groupBy("unit_id").agg(F.min("_block").alias("first"), F.max("_block").alias("last"))
-    long_units = materialize(bounds.where("first < last").select("unit_id"), "long_units")
     keys = ["unit_id", "sensor_name", "_block"]
     ends = [c for name in SIGNS for c in (F.sum(name).alias(f"{name}_sum"), F.min(f"{name}_low").alias(f"{name}_low"))]
-    blocks = _running(steps.join(long_units, "unit_id", "left_semi")).groupBy(*keys).agg(*ends)
+    blocks = _running(steps).groupBy(*keys).agg(*ends)
     before = Window.partitionBy("unit_id", "sensor_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("*", *[F.coalesce(F.sum(f"{n}_sum").over(before), F.lit(0)).alias(f"{n}_offset") for n in SIGNS])
     lowest = [F.min(_moved(F.col(f"{n}_low"), F.col(f"{n}_offset"))).over(before).alias(f"{n}_before") for n in SIGNS]
