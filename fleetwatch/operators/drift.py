@@ -94,16 +94,13 @@ def _early_levels(seq: DataFrame, sensors: list[str], baseline: int) -> DataFram
 
 def _steps(seq: DataFrame, levels: DataFrame, sensors: list[str], slack: float, cap: float) -> DataFrame:
     """What each later value adds to the two sums, one row per value."""
-    fields = {}
-    for s in sensors:
-        level = F.try_element_at("levels", F.lit(s))
-        score = F.greatest(F.least((F.col(s) - level["mean"]) / level["sd"], F.lit(cap)), F.lit(-cap))
-        # Asked for itself, since greatest() and least() pass over a NULL.
-        later = F.col(s).isNotNull() & (F.col("cycle") >= level["start"])
-        fields[s] = {name: F.when(later, F.rint((score * sign - slack) * STEPS).cast("long")) for name, sign in SIGNS.items()}
     # Dealt out while still wide; the windows over each sensor then find their rows in place.
     placed = seq.join(levels, "unit_id").repartition("_block", "unit_id")
-    return long_rows(placed, ["_block", "unit_id", "cycle"], fields).where("up is not null")
+    fields = {s: {"value": F.col(s), "level": F.try_element_at("levels", F.lit(s))} for s in sensors}
+    later = long_rows(placed, ["_block", "unit_id", "cycle"], fields).where("value is not null and cycle >= level.start")
+    score = F.greatest(F.least((F.col("value") - F.col("level.mean")) / F.col("level.sd"), F.lit(cap)), F.lit(-cap))
+    steps = [F.rint((F.col("score") * sign - slack) * STEPS).cast("long").alias(name) for name, sign in SIGNS.items()]
+    return later.withColumn("score", score).select("_block", "unit_id", "cycle", "sensor_name", *steps)
 
 
 def _moved(low: Column, offset: Column) -> Column:
