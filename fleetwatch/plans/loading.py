@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch import schema
 from fleetwatch.plans.context import fleet
-from fleetwatch.sinks import folders, loaders
+from fleetwatch.sinks import dataset_loads, folders, loaders
 from fleetwatch.sources.sensor_log import parse_sensor_log as parse_lines
 from fleetwatch.sources.tables import table_version
 from fleetwatch.workspace import fresh_path, state_dir
@@ -100,6 +100,13 @@ def restart_log_load(
     )
 
 
+def load_dataset_logs(spark: SparkSession, tables_dir: str, log_lines: DataFrame, store: str | None = None) -> DataFrame:
+    """Loads logs whose data sets each number their units from 1, clear of all units stored in ``tables_dir``."""
+    f = fleet(spark, tables_dir)
+    taken = f.raw_readings.select("unit_id").unionByName(f.engines.select("unit_id"))
+    return dataset_loads.load_dataset_logs(log_lines, taken, store or fresh_path(spark, "dataset_store"))
+
+
 def restart_detection_run(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Detection under a run id fixed by its input files; a rerun completes the same table."""
     f = fleet(spark, tables_dir)

@@ -17,6 +17,13 @@ SEVERITIES = ["LOW", "MEDIUM", "HIGH"]
 DEFAULT_DATASET = "FD001"
 DEFAULT_FAULT_MODE = "HPC Degradation"
 DEFAULT_CONDITION = "Sea level"
+# Fault modes and operating conditions of the four public data sets.
+DATASET_TRAITS = {
+    "FD001": ("HPC Degradation", "Sea level"),
+    "FD002": ("HPC Degradation", "Six conditions"),
+    "FD003": ("HPC and fan degradation", "Sea level"),
+    "FD004": ("HPC and fan degradation", "Six conditions"),
+}
 
 # Detection parameters.
 MIN_STDDEV = 0.01
