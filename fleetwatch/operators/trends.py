@@ -18,7 +18,9 @@ def trend_charts(clean: DataFrame, alerts: DataFrame, sensors: list[str], width:
     so is every value with an alert, whose ``severity`` comes with it. NULLs
     are no points.
     """
-    life = clean.groupBy("unit_id").agg(F.min("cycle").alias("first"), F.max("cycle").alias("last"))
+    # As BIGINT: the product with the width exceeds an INT for cycles beyond some five million.
+    ends = [F.min("cycle").cast("long").alias("first"), F.max("cycle").cast("long").alias("last")]
+    life = clean.groupBy("unit_id").agg(*ends)
     place = F.floor((F.col("cycle") - F.col("first")) * width / (F.col("last") - F.col("first") + 1))
     placed = clean.select("unit_id", "cycle", *sensors).join(life, "unit_id").withColumn("place", place)
     corners = []

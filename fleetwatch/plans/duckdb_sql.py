@@ -644,7 +644,7 @@ PUBLISH_DASHBOARD_STORE_SQL = with_detection(
          row_number() OVER (i ORDER BY v.value, v.cycle) AS least, row_number() OVER (i ORDER BY v.value DESC, v.cycle) AS most
   FROM (
     SELECT l.*, (l.cycle - u.first_cycle) * 400 // (u.last_cycle - u.first_cycle + 1) AS place FROM long_values l
-    JOIN (SELECT unit_id, min(cycle) AS first_cycle, max(cycle) AS last_cycle FROM clean GROUP BY unit_id) u USING (unit_id)
+    JOIN (SELECT unit_id, min(cycle)::BIGINT AS first_cycle, max(cycle)::BIGINT AS last_cycle FROM clean GROUP BY unit_id) u USING (unit_id)
     WHERE value IS NOT NULL AND CAST(split_part(sensor_name, '_', 2) AS INT) IN (2, 3, 4, 7, 8, 9, 11, 12, 13, 14, 15, 17, 20, 21)
   ) v LEFT JOIN alerts a USING (unit_id, cycle, sensor_name)
   WINDOW i AS (PARTITION BY v.unit_id, v.sensor_name, v.place)
