@@ -1,4 +1,8 @@
+from pyspark.sql import functions as F
+
+from fleetwatch.operators.clean import upsert_corrected_readings
 from fleetwatch.operators.ordering import unit_blocks
+from tests.helpers import reading, readings_df
 
 
 def test_only_long_units_are_cut_into_blocks(spark):
@@ -12,3 +16,15 @@ def test_only_long_units_are_cut_into_blocks(spark):
     assert all(len(cycles) <= 4 for cycles in own.values())
     for unit, n in lives.items():
         assert sorted(c for (u, _), cycles in own.items() if u == unit for c in cycles) == list(range(n))
+
+
+def test_clean_readings_of_a_unit_stay_together(spark):
+    raw = readings_df(spark, [reading(u, c) for c in range(1, 21) for u in range(1, 41)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = upsert_corrected_readings(raw).select("unit_id", F.spark_partition_id().alias("p")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = len({r["p"] for r in placed})
+    assert parts > 1
+    assert len(placed) < 40 + parts
