@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators.clean import unit_last_cycle
 from fleetwatch.operators.frames import long_rows
-from fleetwatch.operators.ordering import blocked_sequence
+from fleetwatch.operators.ordering import unit_blocks
 from fleetwatch.workspace import materialize
 
 DRIFT_DDL = "unit_id BIGINT, sensor_name STRING, direction STRING, onset_cycle INT, detected_cycle INT, rul_at_detection INT"
@@ -40,14 +40,20 @@ def drift_onsets(
     """
     if not sensors:
         return clean.sparkSession.createDataFrame([], DRIFT_DDL)
-    seq = blocked_sequence(clean.select("unit_id", "cycle", *sensors), ["unit_id"], "cycle", 0, block_rows)
+    seq = unit_blocks(clean.select("unit_id", "cycle", *sensors), block_rows=block_rows)
     seq = seq.select("unit_id", "cycle", "_block", *sensors)
     levels = materialize(_early_levels(seq, sensors, baseline), "early_levels")
     bounds = seq.groupBy("unit_id").agg(F.min("_block").alias("first"), F.max("_block").alias("last"))
     long_units = materialize(bounds.where("first < last").select("unit_id"), "long_units")
 
-    carried = _carried(_steps(seq.join(long_units, "unit_id", "left_semi"), levels, sensors, slack, cap))
-    sums = _running(_steps(seq, levels, sensors, slack, cap)).join(carried, ["unit_id", "sensor_name", "_block"], "left")
+    # Spark leaves a constant block out of the windows' keys; rows dealt out by it would be shuffled again.
+    spread = ["unit_id"] if long_units.isEmpty() else ["_block", "unit_id"]
+
+    carried = _carried(_steps(seq.join(long_units, "unit_id", "left_semi"), levels, sensors, slack, cap, spread))
+    # Few rows, one per sensor and later block of a long unit: broadcast, so the running sums stay in place.
+    sums = _running(_steps(seq, levels, sensors, slack, cap, spread)).join(
+        F.broadcast(carried), ["unit_id", "sensor_name", "_block"], "left"
+    )
     found = []
     for name in SIGNS:
         offset = F.coalesce(f"{name}_offset", F.lit(0))
@@ -92,10 +98,12 @@ def _early_levels(seq: DataFrame, sensors: list[str], baseline: int) -> DataFram
     return levels.groupBy("unit_id").agg(F.map_from_entries(F.collect_list(entry)).alias("levels"))
 
 
-def _steps(seq: DataFrame, levels: DataFrame, sensors: list[str], slack: float, cap: float) -> DataFrame:
+def _steps(
+    seq: DataFrame, levels: DataFrame, sensors: list[str], slack: float, cap: float, spread: list[str]
+) -> DataFrame:
     """What each later value adds to the two sums, one row per value."""
     # Dealt out while still wide; the windows over each sensor then find their rows in place.
-    placed = seq.join(levels, "unit_id").repartition("_block", "unit_id")
+    placed = seq.join(levels, "unit_id").repartition(*spread)
     fields = {s: {"value": F.col(s), "level": F.try_element_at("levels", F.lit(s))} for s in sensors}
     later = long_rows(placed, ["_block", "unit_id", "cycle"], fields).where("value is not null and cycle >= level.start")
     score = F.greatest(F.least((F.col("value") - F.col("level.mean")) / F.col("level.sd"), F.lit(cap)), F.lit(-cap))

@@ -1,6 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
+from fleetwatch.operators import ordering
 from fleetwatch.operators.clean import upsert_corrected_readings
+from fleetwatch.operators.drift import drift_onsets
 from fleetwatch.operators.ordering import unit_blocks
 from tests.helpers import reading, readings_df
 
@@ -28,3 +31,13 @@ def test_clean_readings_of_a_unit_stay_together(spark):
     parts = len({r["p"] for r in placed})
     assert parts > 1
     assert len(placed) < 40 + parts
+
+
+@pytest.mark.parametrize("detector", [drift_onsets])
+def test_units_of_usual_length_are_not_numbered(spark, monkeypatch, detector):
+    def number_rows(*_):
+        raise AssertionError("numbered")
+
+    monkeypatch.setattr(ordering, "number_rows", number_rows)
+    rows = [reading(1, c, {"sensor_2": 100.0 + c % 2 + (50 if c > 40 else 0)}) for c in range(1, 61)]
+    assert detector(upsert_corrected_readings(readings_df(spark, rows)), ["sensor_2"]).count() > 0
