@@ -5,6 +5,7 @@ from fleetwatch.operators import ordering
 from fleetwatch.operators.clean import upsert_corrected_readings
 from fleetwatch.operators.drift import drift_onsets
 from fleetwatch.operators.ordering import unit_blocks
+from fleetwatch.operators.sequences import rolling_z_alerts
 from tests.helpers import reading, readings_df
 
 
@@ -33,7 +34,7 @@ def test_clean_readings_of_a_unit_stay_together(spark):
     assert len(placed) < 40 + parts
 
 
-@pytest.mark.parametrize("detector", [drift_onsets])
+@pytest.mark.parametrize("detector", [drift_onsets, rolling_z_alerts])
 def test_units_of_usual_length_are_not_numbered(spark, monkeypatch, detector):
     def number_rows(*_):
         raise AssertionError("numbered")
