@@ -15,15 +15,15 @@ from fleetwatch.workspace import materialize
 
 HISTORIES_DDL = "unit_id BIGINT, rank INT, past_unit_id BIGINT, matched_cycle INT, distance DOUBLE, rul INT"
 FOUND_DDL = "unit_id BIGINT, past_unit_id BIGINT, distance DOUBLE, matched_cycle INT"
-#: Successive stretches that share one lower bound, and how many such runs are compared at a time.
-RUN = 16
-RUNS_AT_ONCE = 32
-#: Stretches are bounded by the means of this many equal parts.
-PARTS = 5
+#: Most successive stretches, and running units, that are compared in one product of matrices.
+PIECE = 256
+UNITS_AT_ONCE = 1024
+#: Bound on the error of a squared distance in single precision, as a share of both squared lengths.
+ROUNDING = 1e-5
 
 
 def similar_unit_histories(
-    clean: DataFrame, as_of: str, k: int = 5, length: int = 30, block_rows: int = 50_000, block_units: int = 1_000
+    clean: DataFrame, as_of: str, k: int = 5, length: int = 30, block_rows: int = 500_000, block_units: int = 100_000
 ) -> DataFrame:
     """The ``k`` past units that came nearest to each running unit's latest wear, from what is known at ``as_of``.
 
@@ -39,7 +39,7 @@ def similar_unit_histories(
 
 
 def nearest_histories(
-    health: DataFrame, lives: DataFrame, k: int = 5, length: int = 30, block_rows: int = 50_000, block_units: int = 1_000
+    health: DataFrame, lives: DataFrame, k: int = 5, length: int = 30, block_rows: int = 500_000, block_units: int = 100_000
 ) -> DataFrame:
     """Compares each running unit's last ``length`` values with every such stretch of the past units.
 
@@ -49,15 +49,16 @@ def nearest_histories(
     units rank by id. NULLs are left out, and units with too few values take no
     part.
 
-    Running units and past values meet in blocks of bounded size. Within a block
-    pair, runs of successive stretches are visited in the order of a lower bound
-    on their distance, until no other can be among the ``k`` nearest.
+    Running units and past values meet in blocks of bounded size. A running unit
+    is only its last values, so these are repeated for every block of past
+    values, and past values only for every ``block_units`` running units.
     """
     known = health.where("health_index is not null").select("unit_id", "cycle", "health_index")
     rows = known.join(lives.select("unit_id", "running"), "unit_id")
     values = materialize(blocked_sequence(rows, ["unit_id"], "cycle", length - 1, block_rows), "known_wear")
     numbered = number_rows(_latest(values.where("running and not _halo"), length), ["unit_id"], "place")
     queries = materialize(numbered.withColumn("_group", F.floor((F.col("place") - 1) / block_units)), "latest_wear")
+    columns = [c.split()[0] for c in FOUND_DDL.split(", ")]
     past = values.where("not running").select("_block", "_halo", "unit_id", "cycle", "health_index")
 
     def each(df: DataFrame, other: DataFrame, name: str) -> DataFrame:
@@ -67,8 +68,11 @@ def nearest_histories(
 
     def search(units: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         stretches = _Stretches(rows, length)
-        found = [(int(u), *hit) for u, q in zip(units["unit_id"], units["latest"]) for hit in stretches.nearest(np.asarray(q), k)]
-        return pd.DataFrame(found, columns=["unit_id", "past_unit_id", "distance", "matched_cycle"])
+        if units.empty or not len(stretches.ends):
+            return pd.DataFrame(columns=columns)
+        ids, latest = units["unit_id"].to_numpy(), np.stack(units["latest"].to_numpy())
+        tiles = [slice(i, i + UNITS_AT_ONCE) for i in range(0, len(ids), UNITS_AT_ONCE)]
+        return pd.concat([stretches.nearest(ids[t], latest[t], k) for t in tiles], ignore_index=True)[columns]
 
     found = (
         each(queries, past, "_block")
@@ -99,49 +103,61 @@ def _latest(values: DataFrame, length: int) -> DataFrame:
 
 
 class _Stretches:
-    """All stretches of successive values that end in one block of past units' values."""
+    """All stretches of successive values that end in one block of past units' values.
+
+    Squared distances of many pairs at once come from a product of matrices in
+    single precision. They only rule pieces out, with room for their rounding;
+    the distances of what is left are computed from the differences.
+    """
 
     def __init__(self, rows: pd.DataFrame, length: int):
         rows = rows.sort_values(["unit_id", "cycle"])
         units, cycles, own = rows["unit_id"].to_numpy(), rows["cycle"].to_numpy(), ~rows["_halo"].to_numpy(dtype=bool)
-        self.values = rows["health_index"].to_numpy(dtype=float)
-        last = np.arange(length - 1, len(rows))
-        last = last[(units[last] == units[last - length + 1]) & own[last]]
-        self.length, self.last, self.units, self.cycles = length, last, units[last], cycles[last]
-        if len(last):
-            self.edges = np.linspace(0, length, min(PARTS, length) + 1).astype(int)
-            sums = np.r_[0.0, np.cumsum(self.values)]
-            at = (last - length + 1)[:, None] + self.edges
-            means = np.diff(sums[at], axis=1) / np.diff(self.edges)
-            self.starts = np.arange(0, len(last), RUN)
-            self.low, self.high = np.minimum.reduceat(means, self.starts), np.maximum.reduceat(means, self.starts)
-
-    def nearest(self, query: np.ndarray, k: int) -> list[tuple[int, float, int]]:
-        """The ``k`` nearest units: id, distance and the last cycle of the nearest stretch."""
-        if not len(self.last):
-            return []
-        widths = np.diff(self.edges)
-        means = np.add.reduceat(query, self.edges[:-1]) / widths
-        outside = np.maximum(np.maximum(self.low - means, means - self.high), 0.0)
-        # Rounding must not lift a bound above a true distance.
-        bounds = np.sqrt(outside**2 @ widths / self.length) * (1 - 1e-9) - 1e-9
-        order = np.argsort(bounds)
-        best: dict[int, tuple[float, int]] = {}
-        limit = np.inf
-        for i in range(0, len(order), RUNS_AT_ONCE):
-            runs = order[i : i + RUNS_AT_ONCE]
-            runs = runs[bounds[runs] <= limit]
-            if not len(runs):
-                break
-            picked = (self.starts[runs][:, None] + np.arange(RUN)).ravel()
-            picked = picked[picked < len(self.last)]
-            gaps = self.values[self.last[picked][:, None] + np.arange(1 - self.length, 1)] - query
-            distances = np.sqrt((gaps * gaps).mean(axis=1))
-            near = distances <= limit
-            for hit in zip(self.units[picked[near]].tolist(), distances[near].tolist(), self.cycles[picked[near]].tolist()):
-                if hit[0] not in best or hit[1:] < best[hit[0]]:
-                    best[hit[0]] = hit[1:]
-            if len(best) >= k:
-                kept = sorted(best.items(), key=lambda b: (b[1][0], b[0]))[:k]
-                best, limit = dict(kept), kept[-1][1][0]
-        return [(u, *b) for u, b in sorted(best.items(), key=lambda b: (b[1][0], b[0]))[:k]]
+        values = rows["health_index"].to_numpy(dtype=float)
+        ends = np.arange(length - 1, len(rows))
+        ends = ends[(units[ends] == units[ends - length + 1]) & own[ends]]
+        self.length, self.ends, self.units, self.cycles = length, ends, units[ends], cycles[ends]
+        if not len(ends):
+            return
+        self.windows = np.lib.stride_tricks.sliding_window_view(values, length)
+        # Pieces are successive stretches of one unit.
+        firsts = np.flatnonzero(np.r_[True, self.units[1:] != self.units[:-1]])
+        sizes = np.diff(np.r_[firsts, len(ends)])
+        self.starts = np.concatenate([np.arange(f, f + n, PIECE) for f, n in zip(firsts, sizes)])
+        self.stops = np.r_[self.starts[1:], len(ends)]
+        self.first_pieces = np.searchsorted(self.starts, firsts)
+
+    def _piece(self, i: int) -> np.ndarray:
+        first = self.ends[self.starts[i]] - self.length + 1
+        return self.windows[first : first + self.stops[i] - self.starts[i]]
+
+    def nearest(self, ids: np.ndarray, latest: np.ndarray, k: int) -> pd.DataFrame:
+        """The ``k`` nearest past units of each running unit, with the distance and last cycle of the nearest stretch."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            squares = (latest * latest).sum(axis=1)
+            factors = np.vstack([-2 * latest.T, squares, np.ones(len(ids))]).astype(np.float32)
+            low = np.empty((len(self.starts), len(ids)), np.float32)
+            longest = np.empty((len(self.starts), 1))
+            for i in range(len(self.starts)):
+                piece = self._piece(i)
+                own = np.einsum("ij,ij->i", piece, piece)
+                longest[i] = own.max()
+                table = np.empty((len(piece), self.length + 2), np.float32)
+                table[:, :-2], table[:, -2], table[:, -1] = piece, 1, own
+                (table @ factors).min(axis=0, out=low[i])
+            room = (ROUNDING * (longest + squares)).astype(np.float32)
+            most = np.minimum.reduceat(low + room, self.first_pieces, axis=0)
+            limit = np.partition(most, k - 1, axis=0)[k - 1] if len(most) > k else np.inf
+            # Written so that an overflow rules nothing out.
+            open_pairs = ~(low - room > limit)
+        found = []
+        for i in np.flatnonzero(open_pairs.any(axis=1)):
+            at = np.flatnonzero(open_pairs[i])
+            gaps = self._piece(i) - latest[at][:, None]
+            distances = np.sqrt((gaps * gaps).mean(axis=2))
+            best = distances.argmin(axis=1)
+            found.append((ids[at], np.full(len(at), self.units[self.starts[i]]), distances[np.arange(len(at)), best], self.cycles[self.starts[i] + best]))
+        names = ["unit_id", "past_unit_id", "distance", "matched_cycle"]
+        pairs = pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+        pairs = pairs.sort_values(["unit_id", "distance", "past_unit_id", "matched_cycle"]).drop_duplicates(["unit_id", "past_unit_id"])
+        return pairs.groupby("unit_id").head(k)

@@ -3,10 +3,11 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fleetwatch.operators.clean import upsert_corrected_readings
-from fleetwatch.operators.histories import nearest_histories, similar_unit_histories
+from fleetwatch.operators.histories import _Stretches, nearest_histories, similar_unit_histories
 from tests.helpers import reading, readings_df
 
 LIVES_DDL = "unit_id BIGINT, last_cycle INT, running BOOLEAN"
@@ -66,3 +67,21 @@ def test_only_readings_known_at_the_time_count(spark):
     assert all(abs(r["matched_cycle"] - 35) <= 3 for r in got)
     assert similar_unit_histories(clean, "2020-01-01 00:00:00").collect() == []
     assert similar_unit_histories(clean, "2030-01-01 00:00:00").collect() == []
+
+
+@pytest.mark.parametrize("level", [0.0, 1e5, 1e25])
+def test_many_running_units_are_compared_at_once_and_exactly(level):
+    rng = np.random.default_rng(9)
+    past = {unit: level + rng.normal(size=n) for unit, n in ((1, 700), (2, 40), (3, 30), (4, 300))}
+    rows = [(unit, cycle, value, False) for unit, values in past.items() for cycle, value in enumerate(values)]
+    stretches = _Stretches(pd.DataFrame(rows, columns=["unit_id", "cycle", "health_index", "_halo"]), 30)
+    latest = level + rng.normal(size=(50, 30))
+    got = stretches.nearest(np.arange(50), latest, 2)
+    for i, now in enumerate(latest):
+        near = []
+        for unit, values in past.items():
+            windows = np.lib.stride_tricks.sliding_window_view(values, 30)
+            distances = np.sqrt(((windows - now) ** 2).mean(axis=1))
+            near.append((distances.min(), unit, int(distances.argmin()) + 29))
+        found = got[got["unit_id"] == i][["distance", "past_unit_id", "matched_cycle"]]
+        assert [tuple(r) for r in found.itertuples(index=False)] == sorted(near)[:2]
