@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators import ordering
 from fleetwatch.operators.clean import upsert_corrected_readings
+from fleetwatch.operators.detect import assign_alert_ids
 from fleetwatch.operators.drift import drift_onsets
+from fleetwatch.operators.frames import column_stats
 from fleetwatch.operators.ordering import unit_blocks
 from fleetwatch.operators.sequences import rolling_z_alerts
 from tests.helpers import reading, readings_df
@@ -42,3 +44,30 @@ def test_units_of_usual_length_are_not_numbered(spark, monkeypatch, detector):
     monkeypatch.setattr(ordering, "number_rows", number_rows)
     rows = [reading(1, c, {"sensor_2": 100.0 + c % 2 + (50 if c > 40 else 0)}) for c in range(1, 61)]
     assert detector(upsert_corrected_readings(readings_df(spark, rows)), ["sensor_2"]).count() > 0
+
+
+def test_alerts_are_detected_once_for_their_numbering(spark):
+    judged = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def grade(cycle):
+        judged.add(1)
+        return "LOW"
+
+    alerts = spark.range(40).select(
+        (F.col("id") % 4).alias("unit_id"), F.col("id").cast("int").alias("cycle"), F.lit("sensor_2").alias("sensor_name")
+    )
+    numbered = assign_alert_ids(alerts.withColumn("severity", grade("cycle")))
+    first = numbered.orderBy("alert_id").first()
+    assert (first["alert_id"], first["unit_id"], first["cycle"]) == (1, 0, 0)
+    assert judged.value == 40
+
+
+def test_column_stats_are_those_of_each_column(spark):
+    rows = [(1, 1.0, None), (1, 4.0, None), (2, 7.0, 5.0)]
+    df = spark.createDataFrame(rows, "unit_id long, a double, b double")
+    stats = {"top": F.max, "n": F.count}
+    per_unit = column_stats(df, ["unit_id"], ["a", "b"], stats).orderBy("unit_id").collect()
+    assert [tuple(r) for r in per_unit] == [(1, 4.0, 2, None, 0), (2, 7.0, 1, 5.0, 1)]
+    assert [tuple(r) for r in column_stats(df, [], ["a"], stats).collect()] == [(7.0, 3)]
+    assert [tuple(r) for r in column_stats(df.limit(0), [], ["a"], {"top": F.max}).collect()] == [(None,)]
