@@ -100,6 +100,22 @@ def test_causal_z(clean, frame):
         assert got[k] == pytest.approx(want[k], rel=1e-7)
 
 
+def test_causal_z_flat_history(spark):
+    """A first other value after identical ones has no spread to be judged by, in one piece or in blocks."""
+    values = [14.62] * 45 + [14.63] + [None] * 3 + [14.62] * 20
+    frame = readings_df(spark, [reading(1, c, {"sensor_2": v, "sensor_3": 0.1}) for c, v in enumerate(values, 1)])
+    for block_rows in (1_000, 7):
+        out = sequences.causal_z_alerts(frame, ["sensor_2", "sensor_3"], block_rows=block_rows)
+        assert out.count() == 0
+
+
+def test_causal_z_of_whole_units_is_one_window(clean):
+    """Only units cut into blocks need extremes and the moments of earlier blocks."""
+    plan = sequences.causal_z_alerts(clean, ["sensor_2"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "var_pop(sensor_2" in plan
+    assert "min(sensor_2" not in plan and "Join" not in plan
+
+
 def test_smoothed(clean, frame):
     got = {(r.unit_id, r.cycle, r.sensor_name): r.smoothed for r in sequences.smoothed_health_index(clean, ["sensor_2", "sensor_3"], block_rows=500).collect()}
     for u, g in frame.groupby("unit_id"):
