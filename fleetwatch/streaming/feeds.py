stream_alert_counts: read merged readings without merging them again

Symptom: The streaming detector and its alert counts shuffled about ten times as many bytes as the readings table holds.
Evidence: Of 818 MB shuffled, two passes of over 200 MB each merged the stored readings again: once to store the snapshot, once to score it. A delivery or snapshot that stands alone already has one row per unit and cycle.
Fix: One delivery or snapshot is read as it is stored. Several are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1966 -> 990 s, shuffle 10.46 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.23 GB, longest task 43 -> 37 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 8891 -> 4366 s, shuffle 62.73 -> 36.47 GB, spill 0.15 -> 0.00 GB, read 19.89 -> 19.15 GB, longest task 71 -> 35 s, peak JVM execution memory of a task 1712 -> 235 MB; with hot keys, at 1 GB of input CPU 1625 -> 1037 s, shuffle 9.24 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.94 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -123,22 +123,22 @@ def current_readings(spark: SparkSession, target: str) -> DataFrame:
     """The merged target: per key the delivery with the greatest ``ingested_at``.
 
     When a compacted snapshot exists, only it and the deliveries published
-    after it are read; the merge is idempotent, so the result is the same.
+    after it are read. A snapshot, like a delivery, holds one row per key: one
+    alone is read as stored, and only several are merged.
     """
     snapshots = sorted(
         (int(n[len("batch-upto-"):]), n) for n in folders.list_names(spark, f"{target}/_snapshots") if n.startswith("batch-upto-")
     )
-    if not snapshots:
-        return upsert_corrected_readings(folders.read_folder(spark, target, schema.READINGS_SCHEMA))
-    upto, name = snapshots[-1]
-    parts = [spark.read.schema(schema.READINGS_SCHEMA).parquet(f"{target}/_snapshots/{name}")]
-    newer = [n for n in folders.list_names(spark, target) if (_delivery_id(n) or -1) > upto]
-    if newer:
-        parts.append(spark.read.schema(schema.READINGS_SCHEMA).parquet(*[f"{target}/{n}" for n in newer]))
-    merged = parts[0]
-    for more in parts[1:]:
-        merged = merged.unionByName(more)
-    return upsert_corrected_readings(merged)
+    upto, parts = -1, []
+    if snapshots:
+        upto, name = snapshots[-1]
+        parts = [f"{target}/_snapshots/{name}"]
+    ids = [(_delivery_id(n), n) for n in folders.list_names(spark, target)]
+    parts += [f"{target}/{n}" for i, n in ids if i is not None and i > upto]
+    if not parts:
+        return spark.createDataFrame([], schema.READINGS_SCHEMA)
+    stored = spark.read.schema(schema.READINGS_SCHEMA).parquet(*parts)
+    return stored if len(parts) == 1 else upsert_corrected_readings(stored)
 
 
 def compact_current_readings(spark: SparkSession, target: str) -> int:

@@ -171,3 +171,21 @@ def test_compaction_keeps_the_result(spark, scratch):
     assert _sorted(feeds.current_readings(spark, target)) == _sorted(upsert_corrected_readings(readings_df(spark, rows)))
     assert feeds.compact_current_readings(spark, target) > upto
     assert _sorted(feeds.current_readings(spark, target)) == _sorted(upsert_corrected_readings(readings_df(spark, rows)))
+
+
+def test_merged_readings_are_not_merged_again(spark, scratch):
+    """A delivery or a snapshot alone is read without a shuffle; several are merged."""
+    rows, target = _feed_rows(), f"{scratch}/target"
+
+    def plan():
+        return feeds.current_readings(spark, target)._jdf.queryExecution().executedPlan().toString()
+
+    odd = [reading(None, 1), reading(1, None), reading(900, 1, {"sensor_2": float("nan")})]
+    assert feeds.current_readings(spark, target).count() == 0
+    for i, part in enumerate((rows[::2] + odd, rows[1::2] + odd)):
+        feeds.upsert_readings_batch(target)(readings_df(spark, part), i)
+        assert ("Exchange" in plan()) == (i > 0)
+        feeds.compact_current_readings(spark, target)
+        assert "Exchange" not in plan()
+    merged = upsert_corrected_readings(readings_df(spark, rows + odd))
+    assert sorted(map(str, feeds.current_readings(spark, target).collect())) == sorted(map(str, merged.collect()))
